@@ -87,7 +87,7 @@ def lines_of_valid_files(lines: DataFrame, season_files: DataFrame, kind: str) -
     return lines.join(ok, "file_id", "left_semi").dropDuplicates(LINE_KEY)
 
 
-def _typed_match_columns() -> list:
+def typed_match_columns() -> list:
     goals = [count_from_text(F.col(c)).alias(c) for c in ("FTHG", "FTAG", "HTHG", "HTAG")]
     return [
         "file_id", "line_no", "Div", date_from_text("Date").alias("Date"), "Time",
@@ -108,7 +108,7 @@ def typed_match_scan(match_lines: DataFrame, season_files: DataFrame,
     raw_date, raw_fthg, raw_ftag, loaded_at (for quarantine and streaming).
     """
     lines = lines_of_valid_files(match_lines, season_files, "matches")
-    cols = _typed_match_columns()
+    cols = typed_match_columns()
     if keep_raw:
         cols += [F.col("Date").alias("raw_date"), F.col("FTHG").alias("raw_fthg"),
                  F.col("FTAG").alias("raw_ftag"), "loaded_at"]
