@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 # Count cells: digits, optionally followed by ".0", after trimming blanks.
 _COUNT_RE = r"^[0-9]+(\.0)?$"
-# Decimal odds: plain decimal notation, no sign, exponent or NaN.
-_DECIMAL_RE = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Attendance: digits with optional "," thousands separators.
 _ATTENDANCE_RE = r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)$"
 # The three accepted date forms, day first.
@@ -28,17 +26,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _non_digits(t: Column) -> Column:
+    return F.translate(t, "0123456789", "")
+
+
 def count_from_text(c: Column | str) -> Column:
-    """Integer from a count cell such as '2', ' 2' or '2.0'; null otherwise."""
+    """Integer from a count cell such as '2', ' 2' or '2.0'; null otherwise.
+
+    Checked with character translation rather than a regex: the text, less an
+    optional trailing '.0', must be one or more digits.
+    """
     t = F.trim(_col(c))
-    digits = F.regexp_extract(t, r"^([0-9]+)", 1)
-    return F.when(t.rlike(_COUNT_RE), digits.try_cast("int"))
+    body = F.when(t.endswith(".0"), t.substr(F.lit(1), F.length(t) - 2)).otherwise(t)
+    ok = (F.length(body) > 0) & (_non_digits(body) == "")
+    return F.when(ok, body.try_cast("int"))
 
 
 def decimal_from_text(c: Column | str) -> Column:
-    """Double from decimal text such as '2.50'; null for anything else."""
+    """Double from decimal text such as '2.50' or '.5'; null for anything else
+    (signs, exponents, 'NaN', several dots)."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(_DECIMAL_RE), t.try_cast("double"))
+    rest = _non_digits(t)
+    ok = ((rest == "") | (rest == ".")) & (F.length(t) > F.length(rest))
+    return F.when(ok, t.try_cast("double"))
 
 
 def attendance_from_text(c: Column | str) -> Column:

@@ -79,12 +79,17 @@ def validate_sources(season_files: DataFrame, match_lines: DataFrame,
 
 
 def lines_of_valid_files(lines: DataFrame, season_files: DataFrame, kind: str) -> DataFrame:
-    """Lines of valid files of ``kind``, each (file_id, line_no) once."""
+    """Lines of valid files of ``kind``, each (file_id, line_no) once.
+
+    Repeated deliveries of a line are identical in every column, so a plain
+    ``distinct()`` (a hash aggregate) removes them; it is cheaper than a keyed
+    first-value aggregate and runs before parsing, so each line is parsed once.
+    """
     # The planner broadcasts the valid-file list when its estimated size (from
     # the catalogue's file size) is under spark.sql.autoBroadcastJoinThreshold,
     # and sort-merges it otherwise; no extra job is spent on counting.
     ok = valid_files(season_files, kind).select("file_id")
-    return lines.join(ok, "file_id", "left_semi").dropDuplicates(LINE_KEY)
+    return lines.join(ok, "file_id", "left_semi").distinct()
 
 
 def typed_match_columns() -> list:
