@@ -37,7 +37,7 @@ from touchline.plans import features as feat
 from touchline.plans import model as mdl
 from touchline.plans import process as proc
 from touchline.plans.fixtures import featurized_fixtures, fixtures_without_history as no_history
-from touchline.session import run_dir
+from touchline.session import materialize, run_dir
 from touchline.sources import catalog
 from touchline.sources.csv import read_csv_text, write_csv
 
@@ -60,8 +60,12 @@ def _feeds(spark: SparkSession, data_dir: str) -> proc.Feeds:
 
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed table, written once to a run folder and read back: later
+    steps read it from several branches, and a written table both cuts the
+    lineage and gives every branch a parallel scan."""
     f = _feeds(spark, data_dir)
-    return proc.processed_matches(f.match_lines, f.season_files, f.player_lines)
+    return materialize(proc.processed_matches(f.match_lines, f.season_files, f.player_lines),
+                       run_dir(spark, "processed"))
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,21 +391,22 @@ def featurize_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     processed = proc.process_matches(feeds, out)
     feat.engineer_features(processed, out)
     stats = spark.read.parquet(f"{out}/scaling_stats")
-    return featurized_fixtures(feeds, processed, stats)
+    return featurized_fixtures(feeds, processed, stats, state_dir=f"{out}/states")
 
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featurised fixtures projected to the saved model's feature order."""
-    feeds, processed, model_dir, _ = _trained(spark, data_dir, "align_features")
+    feeds, processed, model_dir, out = _trained(spark, data_dir, "align_features")
     saved_names = mdl.SavedModel(spark, model_dir).features
     stats = spark.read.parquet(f"{model_dir}/scaling_stats")
-    return mdl.align_features(featurized_fixtures(feeds, processed, stats), saved_names)
+    fx = featurized_fixtures(feeds, processed, stats, state_dir=f"{out}/states")
+    return mdl.align_features(fx, saved_names)
 
 
 def _predict(feeds, processed, model_dir: str, out: str) -> DataFrame:
     from touchline.plans.fixtures import predict_fixtures as predict
     spark = feeds.spark
-    predict(feeds, processed, model_dir).write.mode("overwrite").parquet(f"{out}/predictions")
+    predict(feeds, processed, model_dir, f"{out}/states").write.mode("overwrite").parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
 
 
@@ -423,8 +428,7 @@ def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixtures_without_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixtures where a club has no earlier match at that venue."""
-    feeds = _feeds(spark, data_dir)
-    return no_history(feeds, proc.processed_matches(feeds.match_lines, feeds.season_files, feeds.player_lines))
+    return no_history(_feeds(spark, data_dir), _processed(spark, data_dir))
 
 
 def latest_fixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,7 +448,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pit(spark: SparkSession, data_dir: str, name: str):
     out = run_dir(spark, name)
     processed = proc.process_matches(_feeds(spark, data_dir), out)
-    filled = feat.filled(feat.point_in_time_unscaled(processed))
+    filled = feat.filled(feat.point_in_time_unscaled(processed, out_dir=f"{out}/states"))
     filled.write.mode("overwrite").parquet(f"{out}/pit_unscaled")
     base = spark.read.parquet(f"{out}/pit_unscaled")
     split = mdl.chronological_split(base.select(*KEY, "Date")).select(*KEY, "split")

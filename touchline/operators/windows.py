@@ -28,22 +28,29 @@ DEFAULT_BUCKET_ROWS = 500_000
 
 
 
+def _helper_keys(df: DataFrame, team: str, date: str) -> DataFrame:
+    return df.withColumns({
+        "_tn": F.col(team).isNull(),
+        "_tk": F.coalesce(F.col(team), F.lit("")),
+        "_dn": F.col(date).isNull(),
+        "_dk": F.coalesce(F.col(date), F.lit("1970-01-01").cast("date")),
+    })
+
+
 def with_history_position(df: DataFrame, team: str, date: str = "Date",
-                          tie_break=("file_id", "line_no")) -> DataFrame:
+                          tie_break=("file_id", "line_no"), counts_from: DataFrame | None = None) -> DataFrame:
     """Add ``_pos``: 0-based position of each row in its club's history.
 
     Also adds the helper keys ``_tk`` (club, '' for null), ``_tn`` (club is
     null), ``_dn`` (date is null) and ``_dk`` (date, epoch for null), which make
     null clubs and null dates ordinary join and partition keys.
+    ``counts_from`` may name a cheaper frame with the same rows (club and date
+    columns) to take the per-day counts from.
     """
-    k = df.withColumns({
-        "_tn": F.col(team).isNull(),
-        "_tk": F.coalesce(F.col(team), F.lit("")),
-        "_dn": F.col(date).isNull(),
-        "_dk": F.coalesce(F.col(date), F.lit("1970-01-01").cast("date")),
-    })
+    k = _helper_keys(df, team, date)
     keys = ["_tk", "_tn", "_dn", "_dk"]
-    days = k.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    src = k if counts_from is None else _helper_keys(counts_from.select(team, date), team, date)
+    days = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_tk", "_tn").orderBy("_dn", "_dk").rowsBetween(
         Window.unboundedPreceding, -1)
     days = days.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
@@ -53,19 +60,20 @@ def with_history_position(df: DataFrame, team: str, date: str = "Date",
 
 
 def add_rolling_means(df: DataFrame, team: str, specs, bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                      keep_position: bool = False) -> DataFrame:
+                      keep_position: bool = False, counts_from: DataFrame | None = None) -> DataFrame:
     """Add full-frame rolling means per club.
 
     ``specs`` is a list of ``(output, source, n)``: ``output`` is the mean of
     ``source`` over the row and the ``n - 1`` rows before it in the club's
     history, null unless all ``n`` rows exist and are non-null, and null when
-    the club is null. With ``keep_position`` the ``_pos`` column stays.
+    the club is null. With ``keep_position`` the ``_pos`` column stays;
+    ``counts_from`` is passed to :func:`with_history_position`.
     """
     specs = list(specs)
     reach = max(n for _, _, n in specs) - 1
     if bucket_rows <= reach:
         raise ValueError(f"bucket_rows must exceed {reach}")
-    k = with_history_position(df, team)
+    k = with_history_position(df, team, counts_from=counts_from)
     copies = F.when(F.col("_pos") % bucket_rows >= bucket_rows - reach,
                     F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     k = (k.withColumn("_ctx", F.explode(copies))

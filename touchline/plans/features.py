@@ -65,7 +65,9 @@ def add_rolling(flagged: DataFrame, rates=RATES, bucket_rows: int = DEFAULT_BUCK
     df = flagged
     for side in ("Home", "Away"):
         team, specs = rolling_specs(side, rates)
-        df = add_rolling_means(df, team, specs, bucket_rows, keep_position=keep_positions)
+        # Day counts come from the input rows, not from the previous side's
+        # output, so the first side's windows are not recomputed for them.
+        df = add_rolling_means(df, team, specs, bucket_rows, keep_position=keep_positions, counts_from=flagged)
         if keep_positions:
             df = df.withColumnRenamed("_pos", f"_pos_{side.lower()}")
     return df
@@ -125,13 +127,25 @@ def engineer_features(processed: DataFrame, out_dir: str,
 
 # ---------------------------------------------------------------- point in time
 
-def history_states(processed: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS):
+def history_states(processed: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS, out_dir: str | None = None):
     """State tables from which any date's point-in-time features are looked up:
-    (home venue state, away venue state, pair running sums, season running sums)."""
+    (home venue state, away venue state, pair running sums, season running sums).
+
+    Each has one row per key and day, so it is bounded by keys x calendar days.
+    With ``out_dir`` they are written there once and read back, so several
+    lookups do not recompute the windows.
+    """
     base = outcome_flags(processed.select(*KEY, "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG"))
     rolled = add_rolling(base, bucket_rows=bucket_rows, keep_positions=True)
-    return (venue_state(rolled, "Home"), venue_state(rolled, "Away"),
-            head_to_head_state(base), season_state(base))
+    states = (venue_state(rolled, "Home"), venue_state(rolled, "Away"),
+              head_to_head_state(base), season_state(base))
+    if out_dir is None:
+        return states
+    spark = processed.sparkSession
+    names = ("home_state", "away_state", "pair_state", "season_state")
+    for name, st in zip(names, states):
+        st.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return tuple(spark.read.parquet(f"{out_dir}/{name}") for name in names)
 
 
 def attach_history(lookups: DataFrame, states, date: str = "Date") -> DataFrame:
@@ -152,9 +166,10 @@ def attach_history(lookups: DataFrame, states, date: str = "Date") -> DataFrame:
     return df.withColumn("Season", F.year(date))
 
 
-def point_in_time_unscaled(processed: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def point_in_time_unscaled(processed: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                           out_dir: str | None = None) -> DataFrame:
     """Flags and the 31 features of each dated match from earlier dates only."""
-    states = history_states(processed, bucket_rows)
+    states = history_states(processed, bucket_rows, out_dir)
     base = outcome_flags(processed.where(F.col("Date").isNotNull())
                          .select(*KEY, "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG"))
     return attach_history(base, states).select(*FEATURE_TABLE_HEAD, *MODEL_FEATURES)

@@ -46,11 +46,14 @@ def union_seasons(match_lines: DataFrame, season_files: DataFrame) -> DataFrame:
 
 
 def processed_matches(match_lines: DataFrame, season_files: DataFrame,
-                      player_lines: DataFrame) -> DataFrame:
+                      player_lines: DataFrame, typed_raw: DataFrame | None = None) -> DataFrame:
     """The processed match table, lazily: valid, typed, unquarantined lines with
-    standardised names and both clubs' squad totals."""
+    standardised names and both clubs' squad totals. ``typed_raw`` may pass an
+    already computed raw-keeping typed scan."""
     require_valid_match_files(season_files)
-    typed = drop_quarantined(typed_match_scan(match_lines, season_files, keep_raw=True)).drop("loaded_at")
+    if typed_raw is None:
+        typed_raw = typed_match_scan(match_lines, season_files, keep_raw=True)
+    typed = drop_quarantined(typed_raw).drop("loaded_at")
     totals = team_player_totals(typed_player_scan(player_lines, season_files))
     return join_player_totals(standardize_names(typed), totals).select(*PROCESSED_COLUMNS)
 
@@ -65,8 +68,12 @@ def process_matches(feeds: Feeds, out_dir: str) -> DataFrame:
     to ``out_dir``/processed and the quarantine to ``out_dir``/quarantine,
     replacing earlier output; return the processed table as read back."""
     require_valid_match_files(feeds.season_files)
-    quarantine(feeds.match_lines, feeds.season_files).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    table = processed_matches(feeds.match_lines, feeds.season_files, feeds.player_lines)
+    # Both outputs come from one typed scan; it is cached (recomputable from
+    # its lineage if an executor is lost) rather than read twice.
+    typed = typed_match_scan(feeds.match_lines, feeds.season_files, keep_raw=True).persist()
+    quarantine_bad_lines(typed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    table = processed_matches(feeds.match_lines, feeds.season_files, feeds.player_lines, typed)
     (table.orderBy(F.col("Date").asc_nulls_last(), "file_id", "line_no")
      .write.mode("overwrite").parquet(f"{out_dir}/processed"))
+    typed.unpersist()
     return feeds.spark.read.parquet(f"{out_dir}/processed")
