@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states."""
+"""Every job with check SQL returns exactly what the SQL states."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the deterministic jobs return.
+"""Check SQL (DuckDB dialect) stating what the deterministic jobs return.
 
 Each statement reads the feed tables as views named match_lines,
 player_lines, fixture_lines and season_files. They are brute-force
@@ -432,7 +432,7 @@ WHERE group_key IN (SELECT group_key FROM per GROUP BY group_key HAVING count(*)
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name -> reference SQL."""
+    """Job name -> check SQL."""
     return {
         "validate_sources": VALIDATE_SOURCES,
         "typed_match_scan": TYPED_MATCH_SCAN,

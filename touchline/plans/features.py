@@ -2,7 +2,7 @@
 
 Two modes:
 
-* ``engineer_features`` keeps the original definitions: rolling frames include
+* ``engineer_features`` keeps the classic definitions: rolling frames include
   the match itself, and pair and season summaries span all history, so the
   features contain the result they are used to predict.
 * ``point_in_time_features`` builds every feature from matches dated strictly
