@@ -431,6 +431,57 @@ SELECT spelling, group_key, n_lines FROM per
 WHERE group_key IN (SELECT group_key FROM per GROUP BY group_key HAVING count(*) >= 2)"""
 
 
+_PIT_ROLLING = ", ".join(f"{c[:4].lower()}.{c} AS {c}" for c in ROLLING)
+_PIT_LATERALS = "".join(f"""
+  LEFT JOIN LATERAL (
+    SELECT {", ".join(cols)} FROM rolled g
+    WHERE g.{team} = f.{team} AND g.Date < f.Date
+    ORDER BY g.Date DESC, g.file_id DESC, g.line_no DESC LIMIT 1
+  ) {s.lower()} ON true""" for s, team, cols in _PRIOR_COLS)
+
+POINT_IN_TIME_FEATURES = _with(FILE_STATUS, TYPED, PLAYERS, PROCESSED, ROLLED) + f"""
+, pit AS (
+  SELECT f.file_id, f.line_no, f.Date, f.HomeTeam, f.AwayTeam, f.FTHG, f.FTAG, f.HomeTeamWin, f.AwayTeamWin, f.Draw,
+    {_PIT_ROLLING},
+    CASE WHEN p.n > 0 THEN p.hm END AS H2H_HomeGoals_Mean, CASE WHEN p.n > 0 THEN p.hs END AS H2H_HomeGoals_Std,
+    CASE WHEN p.n > 0 THEN p.m END AS H2H_Matches, CASE WHEN p.n > 0 THEN p.am END AS H2H_AwayGoals_Mean,
+    CASE WHEN p.n > 0 THEN p.a_s END AS H2H_AwayGoals_Std, CASE WHEN p.n > 0 THEN p.hw END AS H2H_HomeWinRate,
+    CASE WHEN p.n > 0 THEN p.aw END AS H2H_AwayWinRate, CASE WHEN p.n > 0 THEN p.dr END AS H2H_DrawRate,
+    f.Season,
+    CASE WHEN sh.n > 0 THEN sh.g END AS SeasonHomeGoals, CASE WHEN sh.n > 0 THEN sh.w END AS SeasonHomeWinRate,
+    CASE WHEN sa.n > 0 THEN sa.g END AS SeasonAwayGoals, CASE WHEN sa.n > 0 THEN sa.w END AS SeasonAwayWinRate
+  FROM flagged f{_PIT_LATERALS}
+  LEFT JOIN LATERAL (
+    SELECT count(*) AS n, avg(FTHG) AS hm, stddev_samp(FTHG) AS hs, count(FTHG) AS m, avg(FTAG) AS am,
+      stddev_samp(FTAG) AS a_s, avg(HomeTeamWin) AS hw, avg(AwayTeamWin) AS aw, avg(Draw) AS dr
+    FROM flagged g WHERE g.HomeTeam = f.HomeTeam AND g.AwayTeam = f.AwayTeam AND g.Date < f.Date
+  ) p ON true
+  LEFT JOIN LATERAL (
+    SELECT count(*) AS n, avg(FTHG) AS g, avg(HomeTeamWin) AS w FROM flagged x
+    WHERE x.HomeTeam = f.HomeTeam AND x.Season = f.Season AND x.Date < f.Date
+  ) sh ON true
+  LEFT JOIN LATERAL (
+    SELECT count(*) AS n, avg(FTHG) AS g, avg(HomeTeamWin) AS w FROM flagged x
+    WHERE x.HomeTeam = f.AwayTeam AND x.Season = f.Season AND x.Date < f.Date
+  ) sa ON true
+  WHERE f.Date IS NOT NULL
+), filled AS (
+  SELECT file_id, line_no, Date, HomeTeam, AwayTeam, CAST(coalesce(FTHG, 0) AS INTEGER) AS FTHG,
+    CAST(coalesce(FTAG, 0) AS INTEGER) AS FTAG, HomeTeamWin, AwayTeamWin, Draw,
+    {", ".join(f"CAST(coalesce({c}, 0) AS DOUBLE) AS {c}" for c in FEATURES)},
+    row_number() OVER (ORDER BY Date, file_id, line_no) AS rp, count(*) OVER () AS n_all
+  FROM pit
+), stats AS (
+  SELECT {", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}, min({c}) AS lo_{c}, max({c}) AS hi_{c}"
+                    for c in FEATURES)}
+  FROM filled WHERE rp <= n_all - ceil(0.2 * n_all)
+)
+SELECT file_id, line_no, Date, HomeTeam, AwayTeam, FTHG, FTAG, HomeTeamWin, AwayTeamWin, Draw,
+  {", ".join(f"CASE WHEN lo_{c} = hi_{c} OR s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END + 0.0 AS {c}"
+             for c in FEATURES)}
+FROM filled, stats"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> check SQL."""
     return {
@@ -471,4 +522,5 @@ def oracle_queries() -> dict[str, str]:
         "hot_team_detection": HOT_TEAM_DETECTION,
         "current_team_form": CURRENT_TEAM_FORM,
         "team_name_variants": TEAM_NAME_VARIANTS,
+        "point_in_time_features": POINT_IN_TIME_FEATURES,
     }
