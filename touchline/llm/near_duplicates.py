@@ -5,19 +5,21 @@
    first filled bin of an order that is fixed for it, which keeps every bin an
    unbiased MinHash sample.
 2. Documents with equal shingle sets are one node from here on.
-3. Bands of bins are bucket keys. Each bucket links its members to one hub, so
-   the number of pairs stays below the number of bucket entries. Pairs are
-   confirmed on the full shingle sets.
-4. Buckets whose members are still in several components are finished: members
-   outside the bucket's main component are compared with those of the other
-   components, so no link that the buckets can show is lost to the star shape.
+3. Bands of bins are bucket keys. Each bucket links its members to one hub, the
+   member that meets most others, so pairs grow with the number of bucket
+   entries and not with its square. Pairs are confirmed on full shingle sets.
+4. A bucket whose members are in one component is done. In the others, members
+   outside the main component are compared with all documents that share one of
+   their rarest shingles. Sets of the asked similarity always share one of those,
+   so the star shape loses no link, while a passage that many texts quote brings
+   no pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
@@ -97,17 +99,58 @@ def _shingle_sets(docs: DataFrame, k: int) -> DataFrame:
     return docs.select(F.col("doc_id").alias("node"), full("text").alias("shingles"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar enough."""
-    spark = pairs.sparkSession
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-    sets = materialize(_shingle_sets(texts, k), run_dir(spark, "shingles"))
     both = (pairs.join(sets.withColumnsRenamed({"node": "b", "shingles": "_sb"}), "b")
             .join(sets.withColumnsRenamed({"node": "a", "shingles": "_sa"}), "a"))
     common = F.size(F.array_intersect("_sa", "_sb"))
-    return (both.where(100 * common >= percent * (F.size("_sa") + F.size("_sb") - common))
-            .select("a", "b").distinct())
+    return both.where(100 * common >= percent * (F.size("_sa") + F.size("_sb") - common)).select("a", "b")
+
+
+def _buckets(entries: DataFrame) -> DataFrame:
+    """Entries (key, node, n) of buckets with several members, with the node's ``weight``: how many it meets."""
+    spark = entries.sparkSession
+    several = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = materialize(entries.join(several, "key"), run_dir(spark, "buckets"))
+    weights = shared.groupBy("node").agg(F.sum("members").alias("weight"))
+    return materialize(shared.drop("members").join(weights, "node"), run_dir(spark, "buckets"))
+
+
+def _stars(buckets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's weightiest member and its other members."""
+    hubs = buckets.groupBy("key").agg(F.max(F.struct("weight", "node", "n")).alias("hub"))
+    return (buckets.join(hubs, "key").where("node <> hub.node").where(_sizes_fit("n", "hub.n", percent))
+            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
+
+
+def _sizes_fit(n: str, m: str, percent: int) -> Column:
+    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+
+
+def _rare_matches(buckets: DataFrame, components: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components, from buckets that hold several, that share a rare shingle.
+
+    Of a set of n shingles the n - ceil(percent * n / 100) + 1 rarest are looked
+    at: two sets that share none of these are less similar than ``percent``.
+    """
+    spark = buckets.sparkSession
+    placed = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    divided = (placed.groupBy("key").agg(F.max(F.struct("weight", "node", "component")).alias("top"),
+                                         F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("key", F.col("top.component").alias("main")))
+    nodes = (placed.join(divided, "key").groupBy("node", "n", "component")
+             .agg(F.bool_or(F.col("component") != F.col("main")).alias("outside")))
+    each = materialize(nodes.join(shingles, "node").select("node", "n", "component", "outside", F.explode("shingles").alias("s")),
+                       run_dir(spark, "rare"))
+    by_rarity = Window.partitionBy("node").orderBy("count", "s")
+    rare = (each.join(each.groupBy("s").count().where("count > 1"), "s", "left")
+            .withColumn("place", F.row_number().over(by_rarity))
+            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+            .where("count is not null").select("node", "n", "component", "outside", "s"))
+    rare = materialize(rare, run_dir(spark, "rare"))
+    outside = rare.where("outside").select("s", F.col("node").alias("m"), F.col("n").alias("m_n"), F.col("component").alias("m_c"))
+    return (rare.join(outside, "s").where("component <> m_c").where(_sizes_fit("n", "m_n", percent))
+            .select(F.least("node", "m").alias("a"), F.greatest("node", "m").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -128,34 +171,16 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 
     entries = (linkable.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
                .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), F.explode("keys").alias("key")))
-    hubs = (entries.groupBy("key").agg(F.min(F.struct("node", "n")).alias("hub"), F.count(F.lit(1)).alias("members"))
-            .where("members > 1").drop("members"))
-    shared = materialize(entries.join(hubs, "key"), run_dir(spark, "buckets"))
-
-    sizes_fit = F.expr(f"100 * least(na, nb) >= {int(percent)} * greatest(na, nb)")
-    stars = (shared.select(F.col("hub.node").alias("a"), F.col("hub.n").alias("na"),
-                           F.col("node").alias("b"), F.col("n").alias("nb"))
-             .where("a <> b").where(sizes_fit).select("a", "b").distinct())
-    links = materialize(_confirmed(stars, docs, k, percent), run_dir(spark, "links"))
-    groups = connected_components(links)
+    buckets = _buckets(entries)
+    texts = docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    shingles = materialize(_shingle_sets(texts, k), run_dir(spark, "shingles"))
 
-    # Buckets that the stars left in several components.
-    placed = (shared.join(groups, "node", "left")
-              .select("key", "node", "n", F.coalesce("component", "node").alias("component")))
-    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members"))
-    mains = (parts.groupBy("key").agg(F.max(F.struct("members", "component")).alias("main"),
-                                      F.count(F.lit(1)).alias("parts"))
-             .where("parts > 1").select("key", F.col("main.component").alias("main")))
-    rest = materialize(placed.join(mains, "key"), run_dir(spark, "rest"))
-    outside = rest.where("component <> main").select(
-        "key", F.col("node").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    others = rest.select("key", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    left = (outside.join(others, "key").where("ca <> cb").where(sizes_fit)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    more = materialize(_confirmed(materialize(left, run_dir(spark, "pairs")), docs, k, percent), run_dir(spark, "links"))
+    links = materialize(_confirmed(_stars(buckets, percent), shingles, percent), run_dir(spark, "links"))
+    groups = connected_components(links)
+    more = _confirmed(_rare_matches(buckets, groups, shingles, percent), shingles, percent)
+    more = materialize(more, run_dir(spark, "links"))
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     component = sets.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("_c"))
     own = F.when(F.col("n_shingles") > 0, F.col("_c"))
