@@ -16,7 +16,7 @@ _PLAIN = bytes(c if chr(c).isalnum() and c < 0x80 or c >= 0x80 else 0x20 for c i
 
 # Entries a word table may hold before it is emptied, so that a long-lived
 # Python worker stays small.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 250_000
 
 
 def plain_words(text: str | None) -> list[bytes]:
