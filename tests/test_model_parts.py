@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.ranking import global_position, split_exact, stratified_folds
 from touchline.operators.scaling import apply_scaling, scaling_stats, select_features, stats_to_dict
+from touchline.plans import model
 from touchline.plans.model import align_features, classification_metrics, label_outcome
 
 
@@ -73,3 +74,14 @@ def test_align_names_every_missing_feature(spark):
     with pytest.raises(ValueError, match="B, C"):
         align_features(df, ["A", "B", "C"])
     assert align_features(df, ["A"]).columns == ["file_id", "line_no", "A"]
+
+
+def test_fitting_twice_gives_the_same_probabilities(spark):
+    rows = spark.range(400).selectExpr("id file_id", "cast(id % 7 as int) line_no", "cast(hash(id) % 100 as double) x",
+                                       "cast(hash(id, 1) % 100 as double) y", "if(hash(id) % 100 + id % 5 > 0, 1, 0) Target")
+    params = {**model.GBT_PARAMS, "maxIter": 4, "maxDepth": 3}
+    runs = []
+    for parts in (3, 5):
+        fitted = model.fit_classifier(rows.repartition(parts), ["x", "y"], params)
+        runs.append({r.file_id: r.prob for r in model.score(fitted, rows).collect()})
+    assert runs[0] == runs[1]

@@ -59,13 +59,16 @@ def _feeds(spark: SparkSession, data_dir: str) -> proc.Feeds:
     return proc.Feeds(spark, data_dir)
 
 
-def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed table, written once to a run folder and read back: later
-    steps read it from several branches, and a written table both cuts the
-    lineage and gives every branch a parallel scan."""
+def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, date, clubs and goals of every processed match, computed when read."""
     f = _feeds(spark, data_dir)
-    return materialize(proc.processed_matches(f.match_lines, f.season_files, f.player_lines),
-                       run_dir(spark, "processed"))
+    return proc.match_results(f.match_lines, f.season_files)
+
+
+def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, written once to a run folder and read back, for jobs that read
+    it from several branches."""
+    return materialize(_matches(spark, data_dir), run_dir(spark, "matches"))
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,14 +105,15 @@ def typed_fixture_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team columns of every typed match line with the club-name aliases applied."""
-    return standardize_names_op(typed_match_scan(spark, data_dir)).select(*KEY, "HomeTeam", "AwayTeam")
+    f = _feeds(spark, data_dir)
+    return standardize_names_op(catalog.typed_match_scan(f.match_lines, f.season_files, only=("HomeTeam", "AwayTeam")))
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed line's date text, parsed date and whether the text is bad."""
     from touchline.functions.text import is_bad_date_text
     f = _feeds(spark, data_dir)
-    t = catalog.typed_match_scan(f.match_lines, f.season_files, keep_raw=True)
+    t = catalog.typed_match_scan(f.match_lines, f.season_files, keep_raw=True, only=("Date",))
     return t.select(*KEY, F.col("raw_date").alias("date_text"), "Date",
                     is_bad_date_text("raw_date").alias("bad"))
 
@@ -167,7 +171,7 @@ def write_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed matches with their 1-based position in (Date nulls last,
     file_id, line_no) order."""
-    p = _processed(spark, data_dir).select(*KEY, "Date")
+    p = _matches(spark, data_dir).select(*KEY, "Date")
     return global_position(p, [F.col("Date").asc_nulls_last(), "file_id", "line_no"])
 
 
@@ -175,12 +179,12 @@ def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home win, away win and draw flags of every processed match."""
-    return _flagged(spark, data_dir).select(*KEY, "HomeTeamWin", "AwayTeamWin", "Draw")
+    return flags_of(_matches(spark, data_dir)).select(*KEY, "HomeTeamWin", "AwayTeamWin", "Draw")
 
 
 def season_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar year of every processed match."""
-    return _processed(spark, data_dir).select(*KEY, F.year("Date").alias("Season"))
+    return _matches(spark, data_dir).select(*KEY, F.year("Date").alias("Season"))
 
 
 def _rolling_job(spark, data_dir, rates, columns):
@@ -214,7 +218,7 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_form_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 rolling features from each club's matches dated strictly before."""
     p = _processed(spark, data_dir)
-    home, away, _, _ = feat.history_states(p)
+    home, away, _, _ = feat.history_states(p, out_dir=run_dir(spark, "states"))
     df = p.select(*KEY, "Date", "HomeTeam", "AwayTeam")
     for side, st in (("Home", home), ("Away", away)):
         team, _ = feat.VENUES[side]
@@ -226,7 +230,7 @@ def rolling_form_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_to_head_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-history summary of every ordered pairing."""
-    return h2h_stats(_flagged(spark, data_dir))
+    return h2h_stats(flags_of(_matches(spark, data_dir)))
 
 
 def join_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +240,7 @@ def join_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_home_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's home record per calendar year."""
-    return season_stats_of(_flagged(spark, data_dir))
+    return season_stats_of(flags_of(_matches(spark, data_dir)))
 
 
 def join_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +271,7 @@ def fill_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature columns in table order (a schema-only job)."""
-    cols = feat.unscaled_features(_processed(spark, data_dir)).columns
+    cols = feat.unscaled_features(_matches(spark, data_dir)).columns
     return feature_positions(spark, cols)
 
 
@@ -301,7 +305,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target (home side scored more, missing goals read as 0) per processed match."""
-    return mdl.target_label(_processed(spark, data_dir)).select(*KEY, "Target")
+    return mdl.target_label(_matches(spark, data_dir)).select(*KEY, "Target")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,15 +376,21 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fixtures
 
-def _trained(spark: SparkSession, data_dir: str, name: str):
-    """Process, engineer, train and save; returns (feeds, processed, model folder, run folder)."""
+def _trained(spark: SparkSession, data_dir: str, name: str, evaluate: bool = False):
+    """Process, engineer, train once and save; with ``evaluate`` also cross-validate
+    and write the metrics. Returns (feeds, processed, model folder, run folder)."""
     feeds = _feeds(spark, data_dir)
     out = run_dir(spark, name)
     processed = proc.process_matches(feeds, out)
     features = feat.engineer_features(processed, out)
     stats = spark.read.parquet(f"{out}/scaling_stats")
-    mdl.train_and_evaluate(mdl.training_set(features), f"{out}/model", stats, training_params(spark)) \
-        .write.mode("overwrite").parquet(f"{out}/metrics")
+    if evaluate:
+        mdl.train_and_evaluate(mdl.training_set(features), f"{out}/model", stats, training_params(spark)) \
+            .write.mode("overwrite").parquet(f"{out}/metrics")
+    else:
+        split = mdl.train_test_split(mdl.training_set(features))
+        model = mdl.fit_classifier(split.where(F.col("split") == "train"), MODEL_FEATURES, training_params(spark))
+        mdl.save_model(model, MODEL_FEATURES, stats, f"{out}/model")
     return feeds, processed, f"{out}/model", out
 
 
@@ -422,7 +432,7 @@ def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     Each stage reads what the previous one wrote; a failing stage raises and
     nothing after it runs.
     """
-    feeds, processed, model_dir, out = _trained(spark, data_dir, "end_to_end")
+    feeds, processed, model_dir, out = _trained(spark, data_dir, "end_to_end", evaluate=True)
     return _predict(feeds, processed, model_dir, out)
 
 

@@ -36,6 +36,7 @@ from touchline.operators.summaries import (
     season_stats_asof,
 )
 from touchline.operators.windows import DEFAULT_BUCKET_ROWS, add_rolling_means
+from touchline.session import materialize
 
 KEY = ["file_id", "line_no"]
 FLAGS = ["HomeTeamWin", "AwayTeamWin", "Draw"]
@@ -137,6 +138,8 @@ def history_states(processed: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS,
     """
     base = outcome_flags(processed.select(*KEY, "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG"))
     rolled = add_rolling(base, bucket_rows=bucket_rows, keep_positions=True)
+    if out_dir is not None:  # both venue states read it
+        rolled = materialize(rolled, f"{out_dir}/rolled")
     states = (venue_state(rolled, "Home"), venue_state(rolled, "Away"),
               head_to_head_state(base), season_state(base))
     if out_dir is None:

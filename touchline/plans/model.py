@@ -32,6 +32,8 @@ GBT_PARAMS = {
     "featureSubsetStrategy": "0.8",
     "seed": 42,
 }
+# Partitions of the training rows; fixed, as the fitted model depends on them.
+FIT_PARTITIONS = 8
 SEED = 42
 TEST_FRACTION = 0.2
 N_FOLDS = 5
@@ -68,8 +70,13 @@ def make_pipeline(names: list[str], params: dict | None = None) -> Pipeline:
 
 def fit_classifier(train_rows: DataFrame, names: list[str] = MODEL_FEATURES,
                    params: dict | None = None) -> PipelineModel:
-    """Fit the boosted-tree classifier of Target on ``names``."""
-    data = train_rows.select(*names, F.col("Target").cast("double").alias("label"))
+    """Fit the boosted-tree classifier of Target on ``names``.
+
+    Row sampling depends on where a row lies, so rows are dealt and sorted by
+    their key first: the same rows and seed always give the same model.
+    """
+    placed = train_rows.repartition(FIT_PARTITIONS, *KEY).sortWithinPartitions(*KEY)
+    data = placed.select(*names, F.col("Target").cast("double").alias("label"))
     return make_pipeline(names, params).fit(data)
 
 

@@ -58,6 +58,16 @@ def processed_matches(match_lines: DataFrame, season_files: DataFrame,
     return join_player_totals(standardize_names(typed), totals).select(*PROCESSED_COLUMNS)
 
 
+def match_results(match_lines: DataFrame, season_files: DataFrame) -> DataFrame:
+    """Key, Date, HomeTeam, AwayTeam, FTHG and FTAG of the processed table,
+    lazily and without reading squads or any other column."""
+    require_valid_match_files(season_files)
+    typed = typed_match_scan(match_lines, season_files, keep_raw=True,
+                             only=("Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG"))
+    return standardize_names(drop_quarantined(typed).drop("loaded_at")).select(
+        "file_id", "line_no", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG")
+
+
 def quarantine(match_lines: DataFrame, season_files: DataFrame) -> DataFrame:
     """Lines of valid files with unreadable date or goal text."""
     return quarantine_bad_lines(typed_match_scan(match_lines, season_files, keep_raw=True))

@@ -1,18 +1,14 @@
-"""Session helpers: table loading, shared work folders and size-checked joins."""
+"""Session helpers: table loading and shared work folders."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Tables of the raw feed, one Parquet file or folder each under a data folder.
 FEED_TABLES = ("match_lines", "player_lines", "fixture_lines", "season_files")
 
-# Largest row count a join side may have to be broadcast by the explicit check.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one feed table from a data folder."""
@@ -47,20 +43,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",
-                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``right`` only after checking its row count.
-
-    Beyond the bound the join is left to the planner (sort-merge or, with AQE,
-    a runtime broadcast when the shuffled side turns out small).
-    """
-    if fits_broadcast(right, max_rows):
-        right = F.broadcast(right)
-    return left.join(right, on, how)

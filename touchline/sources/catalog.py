@@ -92,32 +92,35 @@ def lines_of_valid_files(lines: DataFrame, season_files: DataFrame, kind: str) -
     return lines.join(ok, "file_id", "left_semi").distinct()
 
 
-def typed_match_columns() -> list:
-    goals = [count_from_text(F.col(c)).alias(c) for c in ("FTHG", "FTAG", "HTHG", "HTAG")]
-    return [
-        "file_id", "line_no", "Div", date_from_text("Date").alias("Date"), "Time",
-        "HomeTeam", "AwayTeam", *goals, "Referee",
-        count_from_text("HS").alias("HS"), count_from_text("AS").alias("AS"),
-        decimal_from_text("B365H").alias("B365H"), decimal_from_text("B365D").alias("B365D"),
-        decimal_from_text("B365A").alias("B365A"),
-        attendance_from_text("Attendance").alias("Attendance"),
-    ]
+def typed_match_columns(only: tuple[str, ...] | None = None) -> list:
+    """Key and parsed columns of a match line; with ``only``, just those named."""
+    parsed = {"Div": F.col("Div"), "Date": date_from_text("Date"), "Time": F.col("Time"),
+              "HomeTeam": F.col("HomeTeam"), "AwayTeam": F.col("AwayTeam")}
+    parsed |= {c: count_from_text(F.col(c)) for c in ("FTHG", "FTAG", "HTHG", "HTAG")}
+    parsed |= {"Referee": F.col("Referee"), "HS": count_from_text("HS"), "AS": count_from_text("AS")}
+    parsed |= {c: decimal_from_text(c) for c in ("B365H", "B365D", "B365A")}
+    parsed["Attendance"] = attendance_from_text("Attendance")
+    return ["file_id", "line_no", *[c.alias(name) for name, c in parsed.items() if only is None or name in only]]
 
 
 def typed_match_scan(match_lines: DataFrame, season_files: DataFrame,
-                     keep_raw: bool = False) -> DataFrame:
+                     keep_raw: bool = False, only: tuple[str, ...] | None = None) -> DataFrame:
     """Match lines of valid season files with every value parsed from its text.
 
     Team names, division, time and referee stay exactly as delivered. With
     ``keep_raw`` the delivered Date/FTHG/FTAG text and loaded_at are kept as
     raw_date, raw_fthg, raw_ftag, loaded_at (for quarantine and streaming).
+    ``only`` names the columns to return; others are neither read nor compared
+    when repeated lines are removed.
     """
-    lines = lines_of_valid_files(match_lines, season_files, "matches")
-    cols = typed_match_columns()
+    raw = ["Date", "FTHG", "FTAG", "loaded_at"] if keep_raw else []
+    if only is not None:
+        match_lines = match_lines.select("file_id", "line_no", *dict.fromkeys([*only, *raw]))
+    cols = typed_match_columns(only)
     if keep_raw:
         cols += [F.col("Date").alias("raw_date"), F.col("FTHG").alias("raw_fthg"),
                  F.col("FTAG").alias("raw_ftag"), "loaded_at"]
-    return lines.select(*cols)
+    return lines_of_valid_files(match_lines, season_files, "matches").select(*cols)
 
 
 def typed_player_scan(player_lines: DataFrame, season_files: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from touchline.operators.clean import drop_quarantined, standardize_names
 from touchline.operators.summaries import outcome_flags
 from touchline.plans.features import rolling_specs
-from touchline.streaming.common import write_batch
+from touchline.streaming.common import only_new, write_batch
 from touchline.streaming.ingest import typed_lines_stream
 
 KEY = ["file_id", "line_no"]
@@ -41,7 +41,7 @@ def rolling_form_stream(lines: DataFrame, season_files: DataFrame, line_table: s
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = standardize_names(drop_quarantined(batch).drop("loaded_at")) \
+        fresh = standardize_names(drop_quarantined(only_new(batch, batch_id, [line_table])).drop("loaded_at")) \
             .select(*KEY, "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG").cache()
         if fresh.isEmpty():
             fresh.unpersist()

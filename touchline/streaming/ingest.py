@@ -13,14 +13,13 @@ from touchline.operators.clean import (
 )
 from touchline.plans.process import PROCESSED_COLUMNS
 from touchline.sources.catalog import typed_match_columns, valid_files
-from touchline.streaming.common import once_per_line, write_batch
+from touchline.streaming.common import only_new, write_batch
 
 
 def typed_lines_stream(lines: DataFrame, season_files: DataFrame) -> DataFrame:
-    """Arriving lines of valid season files, each once, typed, raw text kept."""
+    """Arriving lines of valid season files, typed, raw text kept."""
     ok = valid_files(season_files, "matches").select("file_id")
-    deduped = once_per_line(lines).join(ok, "file_id", "left_semi")
-    return deduped.select(*typed_match_columns(), F.col("Date").alias("raw_date"),
+    return lines.join(ok, "file_id", "left_semi").select(*typed_match_columns(), F.col("Date").alias("raw_date"),
                           F.col("FTHG").alias("raw_fthg"), F.col("FTAG").alias("raw_ftag"), "loaded_at")
 
 
@@ -32,7 +31,8 @@ def ingest_matches_stream(lines: DataFrame, season_files: DataFrame, totals: Dat
     typed = typed_lines_stream(lines, season_files)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
+        batch = only_new(batch, batch_id, [out, quarantine_out]).cache()
+        batch.count()  # the tables it was compared with are written to next
         write_batch(quarantine_bad_lines(batch), quarantine_out, batch_id)
         clean = standardize_names(drop_quarantined(batch).drop("loaded_at"))
         write_batch(join_player_totals(clean, totals).select(*PROCESSED_COLUMNS), out, batch_id)
