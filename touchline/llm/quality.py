@@ -21,7 +21,7 @@ from touchline.session import materialize, run_dir
 
 # Words and runs of symbols.
 TOKEN = r"\p{L}+|[^\p{L}\s]{1,8}"
-TEXT_FEATURES = 1 << 16
+TEXT_FEATURES = 1 << 14
 ROUNDS = 2
 # Most judged documents to learn from, and most unjudged ones in the pool.
 MOST_JUDGED = 16_000
