@@ -9,10 +9,9 @@
    member that meets most others, so pairs grow with the number of bucket
    entries and not with its square. Pairs are confirmed on full shingle sets.
 4. A bucket whose members are in one component is done. In the others, members
-   outside the main component are compared with all documents that share one of
-   their rarest shingles. Sets of the asked similarity always share one of those,
-   so the star shape loses no link, while a passage that many texts quote brings
-   no pairs.
+   of different components are compared if they share a rare edit against the
+   hub. Similar sets always do, so the star shape loses no link, while a group of
+   near copies is not compared with every text that almost belongs to it.
 """
 
 from __future__ import annotations
@@ -127,29 +126,43 @@ def _sizes_fit(n: str, m: str, percent: int) -> Column:
     return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
-def _rare_matches(buckets: DataFrame, components: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components, from buckets that hold several, that share a rare shingle.
+def _links_past_hubs(buckets: DataFrame, components: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components, from buckets that hold several, that may be similar.
 
-    Of a set of n shingles the n - ceil(percent * n / 100) + 1 rarest are looked
-    at: two sets that share none of these are less similar than ``percent``.
+    Each member is seen as its edits: the shingles that only it or only its
+    bucket's hub has. Two members differ by their edits less twice the common
+    ones. One of a pair is not linked to the hub, so its edits are many, and the
+    pair is similar only if it has about half of the other's edits in common. So
+    one of the rarest edits of either must be common, which independently edited
+    copies of one text do not have.
     """
     spark = buckets.sparkSession
     placed = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    divided = (placed.groupBy("key").agg(F.max(F.struct("weight", "node", "component")).alias("top"),
+    divided = (placed.groupBy("key").agg(F.max(F.struct("weight", "node", "n", "component")).alias("top"),
                                          F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low < high").select("key", F.col("top.component").alias("main")))
-    nodes = (placed.join(divided, "key").groupBy("node", "n", "component")
-             .agg(F.bool_or(F.col("component") != F.col("main")).alias("outside")))
-    each = materialize(nodes.join(shingles, "node").select("node", "n", "component", "outside", F.explode("shingles").alias("s")),
-                       run_dir(spark, "rare"))
-    by_rarity = Window.partitionBy("node").orderBy("count", "s")
-    rare = (each.join(each.groupBy("s").count().where("count > 1"), "s", "left")
+               .where("low < high")
+               .select("key", F.col("top.node").alias("hub"), F.col("top.n").alias("hub_n"), F.col("top.component").alias("main")))
+    met = (placed.join(divided, "key").where("node <> hub")
+           .select("node", "n", "component", "hub", "hub_n", (F.col("component") != F.col("main")).alias("outside")).distinct())
+    edits = F.concat(F.array_except("shingles", "_hub"), F.array_except("_hub", "shingles"))
+    edited = materialize(met.join(shingles, "node").join(shingles.select(F.col("node").alias("hub"), F.col("shingles").alias("_hub")), "hub")
+                         .withColumn("edits", edits).drop("shingles", "_hub"), run_dir(spark, "edits"))
+
+    # Similar sets differ by at most ``part`` of their summed sizes.
+    part = f"{100 - percent} / {100 + percent}"
+    size = F.size("edits")
+    in_common = F.floor((size + F.expr(f"(hub_n - n) * {part}")) / 2) + 1
+    in_common_outside = F.greatest(F.lit(1), F.ceil((size - F.expr(f"(hub_n + n) * {part}") - 1e-6) / 2))
+    each = edited.select("node", "n", "component", "hub", "outside", (size - in_common + 1).alias("few"),
+                         (size - in_common_outside + 1).alias("many"), F.explode("edits").alias("s"))
+    counts = edited.select("hub", F.explode("edits").alias("s")).groupBy("hub", "s").count().where("count > 1")
+    by_rarity = Window.partitionBy("hub", "node").orderBy("count", "s")
+    rare = (each.join(counts, ["hub", "s"], "left").withColumn("count", F.coalesce("count", F.lit(1)))
             .withColumn("place", F.row_number().over(by_rarity))
-            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-            .where("count is not null").select("node", "n", "component", "outside", "s"))
-    rare = materialize(rare, run_dir(spark, "rare"))
-    outside = rare.where("outside").select("s", F.col("node").alias("m"), F.col("n").alias("m_n"), F.col("component").alias("m_c"))
-    return (rare.join(outside, "s").where("component <> m_c").where(_sizes_fit("n", "m_n", percent))
+            .where("count > 1 and (place <= few or outside and place <= many)"))
+    rare = materialize(rare.drop("many", "count"), run_dir(spark, "rare"))
+    outside = rare.where("outside").select("hub", "s", F.col("node").alias("m"), F.col("n").alias("m_n"), F.col("component").alias("m_c"))
+    return (rare.where("place <= few").join(outside, ["hub", "s"]).where("component <> m_c").where(_sizes_fit("n", "m_n", percent))
             .select(F.least("node", "m").alias("a"), F.greatest("node", "m").alias("b")).distinct())
 
 
@@ -177,7 +190,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 
     links = materialize(_confirmed(_stars(buckets, percent), shingles, percent), run_dir(spark, "links"))
     groups = connected_components(links)
-    more = _confirmed(_rare_matches(buckets, groups, shingles, percent), shingles, percent)
+    more = _confirmed(_links_past_hubs(buckets, groups, shingles, percent), shingles, percent)
     more = materialize(more, run_dir(spark, "links"))
     if not more.isEmpty():
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
