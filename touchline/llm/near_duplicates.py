@@ -153,7 +153,7 @@ def _links_past_hubs(buckets: DataFrame, components: DataFrame, shingles: DataFr
     size = F.size("edits")
     in_common = F.floor((size + F.expr(f"(hub_n - n) * {part}")) / 2) + 1
     in_common_outside = F.greatest(F.lit(1), F.ceil((size - F.expr(f"(hub_n + n) * {part}") - 1e-6) / 2))
-    each = edited.select("node", "n", "component", "hub", "outside", (size - in_common + 1).alias("few"),
+    each = edited.select("node", "n", "component", "hub", "outside", size.alias("size"), (size - in_common + 1).alias("few"),
                          (size - in_common_outside + 1).alias("many"), F.explode("edits").alias("s"))
     counts = edited.select("hub", F.explode("edits").alias("s")).groupBy("hub", "s").count().where("count > 1")
     by_rarity = Window.partitionBy("hub", "node").orderBy("count", "s")
@@ -161,9 +161,13 @@ def _links_past_hubs(buckets: DataFrame, components: DataFrame, shingles: DataFr
             .withColumn("place", F.row_number().over(by_rarity))
             .where("count > 1 and (place <= few or outside and place <= many)"))
     rare = materialize(rare.drop("many", "count"), run_dir(spark, "rare"))
-    outside = rare.where("outside").select("hub", "s", F.col("node").alias("m"), F.col("n").alias("m_n"), F.col("component").alias("m_c"))
-    return (rare.where("place <= few").join(outside, ["hub", "s"]).where("component <> m_c").where(_sizes_fit("n", "m_n", percent))
-            .select(F.least("node", "m").alias("a"), F.greatest("node", "m").alias("b")).distinct())
+    outside = rare.where("outside").select("hub", "s", *[F.col(c).alias(f"m_{c}") for c in ("node", "n", "component", "size", "place")])
+    # From a pair's first common edit on, enough edits must be left on both sides.
+    left = 1 + F.least(F.expr("size - place"), F.expr("m_size - m_place"))
+    needed = (F.expr("size + m_size") - F.expr(f"(n + m_n) * {part}") - 1e-6) / 2
+    return (rare.where("place <= few").join(outside, ["hub", "s"])
+            .where("component <> m_component").where(_sizes_fit("n", "m_n", percent)).where(left >= needed)
+            .select(F.least("node", "m_node").alias("a"), F.greatest("node", "m_node").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
