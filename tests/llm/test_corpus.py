@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -131,6 +132,27 @@ def test_shared_passages_do_not_hide_links(spark):
     assert groups == {i: i for i in range(30)} | {30: 17}
 
 
+def test_edited_copies_are_grouped_as_by_comparing_all_pairs(spark):
+    """Many copies of one text, some just too different from most others."""
+    draw = random.Random(5)
+    sets, texts = [], []
+    for _ in range(150):
+        words = [f"w{i}" for i in range(100)]
+        for _ in range(draw.choice([1, 3, 6, 9, 12])):
+            words[draw.randrange(100)] = f"new{draw.randrange(12)}"
+        texts.append(" ".join(words))
+        sets.append(set(zip(words, words[1:])))
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(sets)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, 2).collect()} == dict(enumerate(group))
+
+
 def test_language_model(docs, nothing):
     train = docs.where("doc_id % 2 = 0")
     model = train_language_model(train)
