@@ -85,3 +85,12 @@ def test_fitting_twice_gives_the_same_probabilities(spark):
         fitted = model.fit_classifier(rows.repartition(parts), ["x", "y"], params)
         runs.append({r.file_id: r.prob for r in model.score(fitted, rows).collect()})
     assert runs[0] == runs[1]
+
+
+def test_cross_validation_scores_every_fold(spark):
+    rows = spark.range(300).selectExpr("id file_id", "1 line_no", "cast(id % 2 as double) x", "cast(id % 2 as int) Target",
+                                       "cast(id div 2 % 3 as int) fold")
+    scores = model.cross_validate(rows, ["x"], {**model.GBT_PARAMS, "maxIter": 2, "maxDepth": 2}, k=3)
+    assert [tuple(r) for r in scores.orderBy("fold").collect()] == [(f, 100, 1.0) for f in range(3)]
+    summary = model.cv_summary(scores).first()
+    assert (summary.cv_mean, summary.cv_spread) == (1.0, 0.0)

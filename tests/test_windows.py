@@ -17,9 +17,9 @@ def _history(spark, n=400, seed=7):
     for i in range(n):
         # One hot club holds about half the rows; some clubs and dates are null.
         team = "Hot" if rng.random() < 0.5 else rng.choice(["A", "B", "C", None])
-        day = None if rng.random() < 0.05 else f"2020-01-{rng.randint(1, 28):02d}"
+        day = None if rng.random() < 0.3 else f"2020-01-{rng.randint(1, 28):02d}"
         x = None if rng.random() < 0.1 else rng.randint(0, 4)
-        rows.append((rng.randint(1, 3), i, day, team, x))
+        rows.append((700 * rng.randint(1, 3), i, day, team, x))
     return spark.createDataFrame(rows, "file_id bigint, line_no int, Date string, team string, x int") \
         .selectExpr("file_id", "line_no", "CAST(Date AS DATE) AS Date", "team", "x")
 

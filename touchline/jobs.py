@@ -43,15 +43,11 @@ from touchline.sources.csv import read_csv_text, write_csv
 
 KEY = ["file_id", "line_no"]
 
-# Boosting rounds used by these jobs unless spark.touchline.gbt.maxIter is set.
-# The full model (GBT_PARAMS) has 1000 rounds; set the conf to 1000 to train it.
-JOB_GBT_ROUNDS = 20
-
 
 def training_params(spark: SparkSession) -> dict:
-    """Boosting parameters for the jobs: GBT_PARAMS with the round count taken
-    from ``spark.touchline.gbt.maxIter`` (default JOB_GBT_ROUNDS)."""
-    rounds = int(spark.conf.get("spark.touchline.gbt.maxIter", str(JOB_GBT_ROUNDS)))
+    """Boosting parameters for the jobs: GBT_PARAMS, with another round count
+    where the session sets ``spark.touchline.gbt.maxIter``."""
+    rounds = int(spark.conf.get("spark.touchline.gbt.maxIter", str(mdl.GBT_PARAMS["maxIter"])))
     return {**mdl.GBT_PARAMS, "maxIter": rounds}
 
 
@@ -315,7 +311,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted(spark: SparkSession, data_dir: str, name: str):
     features, out = _engineered(spark, data_dir, name)
-    split = mdl.train_test_split(mdl.training_set(features)).cache()
+    split = materialize(mdl.train_test_split(mdl.training_set(features)), run_dir(spark, "split"))
     model = mdl.fit_classifier(split.where(F.col("split") == "train"), MODEL_FEATURES, training_params(spark))
     return model, split, out
 
@@ -346,7 +342,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated accuracy on the train rows."""
     split = mdl.train_test_split(training_set(spark, data_dir))
-    with_folds = mdl.folds(split.where(F.col("split") == "train")).cache()
+    with_folds = materialize(mdl.folds(split.where(F.col("split") == "train")), run_dir(spark, "folds"))
     return mdl.cross_validate(with_folds, MODEL_FEATURES, training_params(spark))
 
 

@@ -36,12 +36,8 @@ def _local_pass(spans):
         x = pdf["_x"].to_numpy(dtype="float64")
         out = {}
         for s, r in zip(spans, rs):
-            y = np.empty_like(x)
-            acc = 0.0
-            for i in range(len(x)):
-                acc = x[i] + r * acc
-                y[i] = acc
-            out[f"_loc{s}"] = y
+            weights = (1 - r ** np.arange(1, len(x) + 1)) / (1 - r)
+            out[f"_loc{s}"] = pd.Series(x).ewm(alpha=1 - r).mean().to_numpy() * weights
         return pdf[["file_id", "line_no", "_tk", "_tn", "_b", "_pos"]].assign(**out)
 
     return run

@@ -5,7 +5,8 @@ task, and one club may hold a tenth of all rows. Instead every row gets its
 exact position in its club's history (ordered by Date with nulls last, then
 file_id, line_no):
 
-1. count rows per (club, day) -- a table bounded by clubs x calendar days;
+1. count rows per (club, day) -- a table bounded by clubs x calendar days; a
+   club's undated lines, which may be many, are split further by runs of files;
 2. a running sum over those day counts gives each day's first position;
 3. a row's position is its day's first position plus its rank within the day
    (a window over one club-day only);
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 500_000
 
+# Consecutive file ids whose undated lines of one club are ranked together.
+UNDATED_FILES = 1000
 
 
 def _helper_keys(df: DataFrame, team: str, date: str) -> DataFrame:
@@ -34,28 +37,29 @@ def _helper_keys(df: DataFrame, team: str, date: str) -> DataFrame:
         "_tk": F.coalesce(F.col(team), F.lit("")),
         "_dn": F.col(date).isNull(),
         "_dk": F.coalesce(F.col(date), F.lit("1970-01-01").cast("date")),
+        "_fk": F.when(F.col(date).isNull(), F.coalesce(F.floor(F.col("file_id") / UNDATED_FILES), F.lit(-1))).otherwise(0),
     })
 
 
 def with_history_position(df: DataFrame, team: str, date: str = "Date",
-                          tie_break=("file_id", "line_no"), counts_from: DataFrame | None = None) -> DataFrame:
+                          counts_from: DataFrame | None = None) -> DataFrame:
     """Add ``_pos``: 0-based position of each row in its club's history.
 
     Also adds the helper keys ``_tk`` (club, '' for null), ``_tn`` (club is
-    null), ``_dn`` (date is null) and ``_dk`` (date, epoch for null), which make
-    null clubs and null dates ordinary join and partition keys.
-    ``counts_from`` may name a cheaper frame with the same rows (club and date
-    columns) to take the per-day counts from.
+    null), ``_dn`` (date is null), ``_dk`` (date, epoch for null) and ``_fk`` (run
+    of files of an undated row), which make null clubs and null dates ordinary
+    join and partition keys. ``counts_from`` may name a cheaper frame with the
+    same rows (club, date and file_id) to take the per-day counts from.
     """
     k = _helper_keys(df, team, date)
-    keys = ["_tk", "_tn", "_dn", "_dk"]
-    src = k if counts_from is None else _helper_keys(counts_from.select(team, date), team, date)
+    keys = ["_tk", "_tn", "_dn", "_dk", "_fk"]
+    src = k if counts_from is None else _helper_keys(counts_from.select(team, date, "file_id"), team, date)
     days = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_tk", "_tn").orderBy("_dn", "_dk").rowsBetween(
+    before = Window.partitionBy("_tk", "_tn").orderBy("_dn", "_dk", "_fk").rowsBetween(
         Window.unboundedPreceding, -1)
     days = days.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     k = k.join(days, keys)
-    in_day = Window.partitionBy(*keys).orderBy(*tie_break)
+    in_day = Window.partitionBy(*keys).orderBy("file_id", "line_no")
     return k.withColumn("_pos", F.col("_start") + F.row_number().over(in_day) - 1).drop("_start")
 
 
@@ -85,5 +89,5 @@ def add_rolling_means(df: DataFrame, team: str, specs, bucket_rows: int = DEFAUL
         out[name] = F.when(~F.col("_tn") & (F.count(src).over(frame) == n),
                            F.avg(F.col(src).cast("double")).over(frame))
     k = k.withColumns(out).filter(F.col("_ctx") == 0)
-    drop = ["_tk", "_tn", "_dn", "_dk", "_ctx", "_b"] + ([] if keep_position else ["_pos"])
+    drop = ["_tk", "_tn", "_dn", "_dk", "_fk", "_ctx", "_b"] + ([] if keep_position else ["_pos"])
     return k.drop(*drop)

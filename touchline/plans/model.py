@@ -9,7 +9,10 @@ partitioning. Metrics are one aggregate over the scored rows.
 from __future__ import annotations
 
 import json
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.ranking import split_exact, split_latest, stratified_folds
 from touchline.operators.scaling import MODEL_FEATURES
+from touchline.session import materialize, run_dir
 
 KEY = ["file_id", "line_no"]
 
@@ -123,16 +127,20 @@ def cross_validate(with_folds: DataFrame, names: list[str] = MODEL_FEATURES,
                    params: dict | None = None, k: int = N_FOLDS) -> DataFrame:
     """One fresh fit per fold on the other folds; accuracy on the held-out fold.
 
-    The k fits run one after another; each is itself a distributed job.
+    The k fits run side by side; each is itself a distributed job.
     """
     spark = with_folds.sparkSession
-    rows = []
-    for fold in range(k):
+
+    def held_out(fold: int) -> tuple[int, int, float]:
         model = fit_classifier(with_folds.where(F.col("fold") != fold), names, params)
         held = score(model, with_folds.where(F.col("fold") == fold), ["Target"])
         r = held.agg(F.count(F.lit(1)).alias("n"),
                      F.avg((F.col("prediction") == F.col("Target")).cast("double")).alias("acc")).first()
-        rows.append((fold, int(r["n"]), float(r["acc"] or 0.0)))
+        return fold, int(r["n"]), float(r["acc"] or 0.0)
+
+    fits = [inheritable_thread_target(spark)(partial(held_out, fold)) for fold in range(k)]
+    with ThreadPool(k) as pool:
+        rows = pool.map(lambda fit: fit(), fits)
     return spark.createDataFrame(rows, "fold int, n_rows bigint, accuracy double")
 
 
@@ -199,20 +207,20 @@ def train_and_evaluate(training: DataFrame, model_dir: str, stats: DataFrame,
     """
     spark = training.sparkSession
     split = chronological_split(training) if chronological else train_test_split(training)
-    split = split.cache()
+    split = materialize(split, run_dir(spark, "split"))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     model = fit_classifier(train, MODEL_FEATURES, params)
     save_model(model, MODEL_FEATURES, stats, model_dir)
     metrics = classification_metrics(score(model, test, ["Target"])).first()
-    cv = cross_validate(folds(train), MODEL_FEATURES, params).orderBy("fold").collect()
+    with_folds = materialize(folds(train), run_dir(spark, "folds"))
+    cv = cross_validate(with_folds, MODEL_FEATURES, params).orderBy("fold").collect()
     scores = [float(r["accuracy"]) for r in cv]
     n = len(scores)
     mean = sum(scores) / n
     spread = 2 * (sum((s - mean) ** 2 for s in scores) / n) ** 0.5
     counts = split.groupBy("split").count().collect()
     sizes = {r["split"]: int(r["count"]) for r in counts}
-    split.unpersist()
     row = (sizes.get("train", 0), sizes.get("test", 0), float(metrics["accuracy"]),
            float(metrics["precision"]), float(metrics["recall"]), float(metrics["f1"]),
            scores, mean, spread)

@@ -12,7 +12,7 @@ from touchline.operators.clean import (
     standardize_names,
     team_player_totals,
 )
-from touchline.session import read_table
+from touchline.session import materialize, read_table, run_dir
 from touchline.sources.catalog import typed_match_scan, typed_player_scan, valid_files
 
 PROCESSED_COLUMNS = [
@@ -78,12 +78,11 @@ def process_matches(feeds: Feeds, out_dir: str) -> DataFrame:
     to ``out_dir``/processed and the quarantine to ``out_dir``/quarantine,
     replacing earlier output; return the processed table as read back."""
     require_valid_match_files(feeds.season_files)
-    # Both outputs come from one typed scan; it is cached (recomputable from
-    # its lineage if an executor is lost) rather than read twice.
-    typed = typed_match_scan(feeds.match_lines, feeds.season_files, keep_raw=True).persist()
+    # Both outputs come from one typed scan, written once.
+    typed = materialize(typed_match_scan(feeds.match_lines, feeds.season_files, keep_raw=True),
+                        run_dir(feeds.spark, "typed"))
     quarantine_bad_lines(typed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     table = processed_matches(feeds.match_lines, feeds.season_files, feeds.player_lines, typed)
     (table.orderBy(F.col("Date").asc_nulls_last(), "file_id", "line_no")
      .write.mode("overwrite").parquet(f"{out_dir}/processed"))
-    typed.unpersist()
     return feeds.spark.read.parquet(f"{out_dir}/processed")
