@@ -33,11 +33,13 @@ from touchline.operators.summaries import (
     season_state,
     season_stats_asof as season_asof,
 )
+from touchline.plans import audit
 from touchline.plans import features as feat
 from touchline.plans import model as mdl
 from touchline.plans import process as proc
-from touchline.plans.fixtures import featurized_fixtures, fixtures_without_history as no_history
-from touchline.session import materialize, run_dir
+from touchline.plans.fixtures import featurized_fixtures, fixtures_without_history as no_history, forecast
+from touchline.plans.publish import publish
+from touchline.session import materialize, run_dir, shared_dir
 from touchline.sources import catalog
 from touchline.sources.csv import read_csv_text, write_csv
 
@@ -151,6 +153,36 @@ def process_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return proc.process_matches(_feeds(spark, data_dir), run_dir(spark, "process_matches"))
 
 
+def reconcile_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match file: delivered lines that are copies, skipped, quarantined or processed."""
+    f = _feeds(spark, data_dir)
+    return audit.reconcile_match_files(f.match_lines, f.season_files)
+
+
+def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results that a re-delivered season file amended, added or removed."""
+    f = _feeds(spark, data_dir)
+    return audit.result_corrections(f.match_lines, f.season_files)
+
+
+def publish_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the processed and feature tables with their reports in ``out_dir``
+    (default: ``published`` in the shared folder) and list them.
+
+    Readers find them with :func:`touchline.plans.publish.read_published`. A run
+    replaces the earlier one as a whole; one that fails leaves it as it is.
+    """
+    features, work = _engineered(spark, data_dir, "publish_outputs")
+    tables = {
+        "processed_historical_data": spark.read.parquet(f"{work}/processed"),
+        "engineered_features": features,
+        "scaling_stats": spark.read.parquet(f"{work}/scaling_stats"),
+        "skipped_files": validate_sources(spark, data_dir).where("status <> 'ok'"),
+        "quarantined_lines": spark.read.parquet(f"{work}/quarantine"),
+    }
+    return publish(spark, tables, out_dir or f"{shared_dir(spark)}/touchline/published")
+
+
 def write_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the processed table as header CSV files and return them read back
     as text, after checking that re-typing the text gives the same rows."""
@@ -363,11 +395,12 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.score(split.where(F.col("split") == "test")).select(*KEY, "prob")
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on 80%, evaluate on 20% and by 5-fold CV, save the model."""
+def train_and_evaluate(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train on 80%, evaluate on 20% and by 5-fold CV, save the model in
+    ``model_dir`` (default: the run's own folder)."""
     features, out = _engineered(spark, data_dir, "train_and_evaluate")
     stats = spark.read.parquet(f"{out}/scaling_stats")
-    return mdl.train_and_evaluate(mdl.training_set(features), f"{out}/model", stats, training_params(spark))
+    return mdl.train_and_evaluate(mdl.training_set(features), model_dir or f"{out}/model", stats, training_params(spark))
 
 
 # ---------------------------------------------------------------- fixtures
@@ -422,6 +455,15 @@ def predict_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict(feeds, processed, model_dir, out)
 
 
+def forecast_schedule(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Forecast the current fixture schedule with the model that an earlier
+    ``train_and_evaluate`` saved in ``model_dir``; nothing is trained."""
+    saved = mdl.SavedModel(spark, model_dir)
+    out = run_dir(spark, "forecast_schedule")
+    schedule = latest_fixture_schedule(spark, data_dir)
+    return materialize(forecast(schedule, _processed(spark, data_dir), saved, f"{out}/states"), f"{out}/predictions")
+
+
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feeds to predictions: process, engineer, train and evaluate, score.
 

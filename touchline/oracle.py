@@ -482,6 +482,33 @@ SELECT file_id, line_no, Date, HomeTeam, AwayTeam, FTHG, FTAG, HomeTeamWin, Away
 FROM filled, stats"""
 
 
+RECONCILE_MATCH_FILES = _with(FILE_STATUS, TYPED) + """
+, delivered AS (SELECT file_id, count(*) AS n, count(DISTINCT line_no) AS lines FROM match_lines GROUP BY 1),
+bad AS (SELECT file_id, count(*) AS n FROM typed_q WHERE reason IS NOT NULL GROUP BY 1),
+good AS (SELECT file_id, count(*) AS n FROM typed_q WHERE reason IS NULL GROUP BY 1),
+files AS (SELECT file_id FROM match_lines UNION SELECT file_id FROM season_files WHERE kind = 'matches')
+SELECT file_id, coalesce(s.status, 'uncatalogued') AS status, coalesce(d.n, 0) AS n_delivered,
+  coalesce(d.n - d.lines, 0) AS n_copies,
+  CASE WHEN s.status = 'ok' AND s.kind = 'matches' THEN 0 ELSE coalesce(d.lines, 0) END AS n_skipped,
+  coalesce(b.n, 0) AS n_quarantined, coalesce(g.n, 0) AS n_processed
+FROM files LEFT JOIN file_status s USING (file_id) LEFT JOIN delivered d USING (file_id)
+  LEFT JOIN bad b USING (file_id) LEFT JOIN good g USING (file_id)"""
+
+RESULT_CORRECTIONS = _with(FILE_STATUS, TYPED) + """
+, pairs AS (
+  SELECT file_id AS newer, lag(file_id) OVER (PARTITION BY division, season ORDER BY delivered_at, file_id) AS older
+  FROM file_status WHERE kind = 'matches' AND status = 'ok' AND division IS NOT NULL
+), usable AS (SELECT file_id, line_no, FTHG, FTAG FROM typed_q WHERE reason IS NULL),
+new_lines AS (SELECT newer, older, line_no, FTHG, FTAG FROM pairs JOIN usable ON file_id = newer WHERE older IS NOT NULL),
+old_lines AS (SELECT newer, older, line_no, FTHG, FTAG FROM pairs JOIN usable ON file_id = older)
+SELECT coalesce(n.newer, o.newer) AS file_id, coalesce(n.older, o.older) AS previous_file_id,
+  coalesce(n.line_no, o.line_no) AS line_no,
+  CASE WHEN o.newer IS NULL THEN 'added' WHEN n.newer IS NULL THEN 'removed' ELSE 'amended' END AS change,
+  o.FTHG AS old_fthg, o.FTAG AS old_ftag, n.FTHG AS new_fthg, n.FTAG AS new_ftag
+FROM new_lines n FULL JOIN old_lines o ON n.newer = o.newer AND n.line_no = o.line_no
+WHERE o.newer IS NULL OR n.newer IS NULL OR n.FTHG IS DISTINCT FROM o.FTHG OR n.FTAG IS DISTINCT FROM o.FTAG"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> check SQL."""
     return {
@@ -523,4 +550,6 @@ def oracle_queries() -> dict[str, str]:
         "current_team_form": CURRENT_TEAM_FORM,
         "team_name_variants": TEAM_NAME_VARIANTS,
         "point_in_time_features": POINT_IN_TIME_FEATURES,
+        "reconcile_match_files": RECONCILE_MATCH_FILES,
+        "result_corrections": RESULT_CORRECTIONS,
     }
