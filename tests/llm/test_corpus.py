@@ -168,6 +168,30 @@ def test_language_model(docs, nothing):
     assert score_texts(docs, train_language_model(nothing)).where("score > 0").isEmpty()
 
 
+def test_language_model_reads_words_in_context(spark):
+    """Scores follow from the counts of one to three words, so the order of words matters."""
+    texts = ["the cat sat on the mat", "the cat sat on the hat", "a dog sat", "", None] + ["so it goes"] * 300
+    model = train_language_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked = ["the cat sat on the mat", "mat the on sat cat the", "a cat unheard", "so it goes", "", "x" * 5000]
+    grams = [Counter() for _ in range(4)]
+    for t in texts:
+        words = [b"", *spaced_words(t), b""]
+        for k in (1, 2, 3):
+            grams[k].update(tuple(words[i - k + 1:i + 1]) for i in range(max(1, k - 1), len(words)))
+    got = {r.text: r.score for r in score_texts(spark.createDataFrame([(t,) for t in asked], "text string"), model).collect()}
+    for t in asked[:-1]:
+        words, want = [b"", *spaced_words(t), b""], 0.0
+        for i in range(1, len(words)):
+            p, total = 10 ** model.log_p([words[i]])[0], grams[1].total()
+            p = (grams[1][(words[i],)] + len(grams[1]) * p) / (total + len(grams[1]))
+            for k in range(2, min(3, i + 1) + 1):
+                mean, context = len(grams[k]) / len(grams[k - 1]), tuple(words[i - k + 1:i])
+                p = (grams[k][(*context, words[i])] + mean * p) / (grams[k - 1][context] + mean)
+            want += math.log10(p)
+        assert math.isclose(got[t], want, rel_tol=1e-6)
+    assert got[asked[0]] > got[asked[1]] + 1 and math.isfinite(got[asked[-1]])
+
+
 def test_urls(spark):
     urls = {"https://A.example.NET/en/1?x=/de/": ("example.net/en/", "allow"), "http://x.net/fr": ("net/", "block"),
             "http://x.net": (None, "allow"), "http://example.com/de/#a": ("example.com/de/", "block"),

@@ -1,0 +1,88 @@
+"""Counts of word n-grams in files that are mapped into memory to look them up.
+
+An n-gram is known by a hash of HASH_BITS bits. Its highest bits name the file, the
+next ones a bucket of a few entries, and of the others up to 32 are stored.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from touchline.llm.text import mixed
+
+HASH_BITS = 52
+WIDTH = -(-HASH_BITS // 8)
+# Stored in the place of larger counts, which stand in a list of their own.
+LARGE = 255
+
+
+def word_grams(words: np.ndarray, place: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where n-grams of ``k`` words end, and their hashes.
+
+    ``words`` are the words' hashes, text after text, and ``place`` is each one's
+    place in its text, so that no n-gram reaches into another text.
+    """
+    grams = words
+    for size in range(2, k + 1):
+        grams = mixed(grams[:-1] * np.uint64(3) + words[size - 1:])
+    ends = np.flatnonzero(place[k - 1:] >= k - 1)
+    return ends + k - 1, grams[ends] >> np.uint64(64 - HASH_BITS)
+
+
+def packed(hashes: np.ndarray, n: np.ndarray) -> bytes:
+    """Steps between sorted hashes, and counts, by bytes of the same rank, which compress well."""
+    steps = np.diff(hashes, prepend=np.uint64(0))
+    planes = (steps.view(np.uint8).reshape(-1, 8)[:, :WIDTH], n.astype(np.int64).view(np.uint8).reshape(-1, 8))
+    return b"".join(p.T.tobytes() for p in planes)
+
+
+def merged(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes in order and their summed counts, from packed parts."""
+    sizes = [len(p) // (WIDTH + 8) for p in parts]
+    hashes, n = np.empty(sum(sizes), np.uint64), np.empty((sum(sizes), 8), np.uint8)
+    at = 0
+    for part, size in zip(parts, sizes):
+        planes = np.frombuffer(part, np.uint8).reshape(-1, size)
+        steps = np.zeros((size, 8), np.uint8)
+        steps[:, :WIDTH], n[at:at + size] = planes[:WIDTH].T, planes[WIDTH:].T
+        np.cumsum(steps.view(np.uint64).ravel(), out=hashes[at:at + size])
+        at += size
+    n = n.view(np.int64).ravel()
+    order = hashes.argsort()
+    hashes = hashes[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    return hashes[first], np.add.reduceat(n[order], first)
+
+
+def _split(hashes: np.ndarray, file_bits: int, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and stored bits of each hash."""
+    rest = HASH_BITS - file_bits - bucket_bits
+    bucket = (hashes >> np.uint64(rest)) & np.uint64((1 << bucket_bits) - 1)
+    stored = (hashes & np.uint64((1 << rest) - 1)) >> np.uint64(max(0, rest - 32))
+    return bucket.astype(np.int64), stored.astype(np.uint32)
+
+
+def table(hashes: np.ndarray, n: np.ndarray, file_bits: int) -> dict[str, np.ndarray]:
+    """Arrays of one file from its distinct hashes in order and their counts."""
+    bucket_bits = (len(hashes) // 16).bit_length()
+    bucket, stored = _split(hashes, file_bits, bucket_bits)
+    large = np.flatnonzero(n >= LARGE)
+    return {"start": np.searchsorted(bucket, np.arange((1 << bucket_bits) + 1)).astype(np.uint32), "hash": stored,
+            "n": np.minimum(n, LARGE).astype(np.uint8), "large": large, "large_n": n[large]}
+
+
+def look_up(arrays: dict[str, np.ndarray], hashes: np.ndarray, file_bits: int) -> np.ndarray:
+    """The count of each hash; 0 if it is unknown."""
+    start, known = arrays["start"], arrays["hash"]
+    bucket, wanted = _split(hashes, file_bits, (len(start) - 1).bit_length() - 1)
+    low, end = start[bucket].astype(np.int64), start[bucket + 1].astype(np.int64)
+    high, last = end, len(known) - 1
+    while (low < high).any():
+        middle = (low + high) >> 1
+        less = (low < high) & (known[np.minimum(middle, last)] < wanted)
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+    at = np.minimum(low, last)
+    n = np.where((low < end) & (known[at] == wanted), arrays["n"][at], 0).astype(np.int64)
+    many = np.flatnonzero(n == LARGE)
+    n[many] = arrays["large_n"][np.searchsorted(arrays["large"], at[many])]
+    return n

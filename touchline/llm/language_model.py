@@ -1,13 +1,15 @@
 """Language model scores of whole texts.
 
-Spark counts the words of the training texts. Two models come from these counts:
+Spark counts the words of the training texts and their n-grams of up to
+WORD_ORDER words. Two models come from these counts:
 
 * word frequencies with add-one smoothing, the base score;
-* an n-gram model of the characters (bytes) of words, interpolated with shorter
-  contexts (Witten-Bell), which also gives unseen words a probability.
+* an n-gram model of words: the probability of each word after the words before
+  it, interpolated with shorter contexts. Below the single words lies an n-gram
+  model of their characters (bytes), which gives unseen words a probability.
 
-Both are written as files to the shared folder, in ranges of bounded size, and
-mapped into memory by the tasks that score. No model passes the driver.
+All counts are written as files to the shared folder, in ranges of bounded size,
+and mapped into memory by the tasks that score. No model passes the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.gram_tables import HASH_BITS, look_up, merged, packed, table, word_grams
 from touchline.llm.mapped import map_arrays, write_arrays
-from touchline.llm.text import MAX_REMEMBERED, spaced_words
+from touchline.llm.text import MAX_REMEMBERED, WordHashes, spaced_words
 from touchline.llm.trie import ORDER, Trie, build
 from touchline.session import materialize, run_dir
 
@@ -32,6 +36,13 @@ WORDS_PER_FILE = 2_000_000
 # Characters of text scored at once.
 CHUNK = 1 << 22
 SYMBOLS = 256
+# Most words of an n-gram.
+WORD_ORDER = 3
+# Words of text whose n-grams one file holds, about.
+TEXT_PER_FILE = 2_000_000
+# Words hashed at once in a task, and n-grams of one size counted at once.
+WORDS_AT_ONCE = 1 << 18
+GRAMS_AT_ONCE = 1 << 21
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -72,6 +83,55 @@ def _word_file(hashes: np.ndarray, bits: int) -> np.ndarray:
     return hashes >> np.uint64(1) >> np.uint64(63 - bits)
 
 
+def _places(sizes: list[int]) -> np.ndarray:
+    """Each word's place in its text, for texts of these sizes one after another."""
+    sizes = np.array(sizes, np.int64)
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _word_gram_counts(texts: DataFrame, bits: int) -> DataFrame:
+    """(k, file, grams): packed counts of the n-grams of 2 to WORD_ORDER words, many in a row.
+
+    A text begins and ends with the empty word. N-grams are dealt to 2 ** bits
+    files by their hash, so that a common word does not make one file larger.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, size = {k: [] for k in range(2, WORD_ORDER + 1)}, 0
+        for words, place in hashed(batches):
+            for k, grams in found.items():
+                grams.append(word_grams(words, place, k)[1])
+            size += len(words)
+            if size > GRAMS_AT_ONCE:
+                yield from counted(found)
+                size = 0
+        yield from counted(found)
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        remembered, waiting, size = WordHashes(), [], 0
+        for text in chain.from_iterable(batch["text"] for batch in batches):
+            waiting.append(remembered.of([b"", *spaced_words(text), b""]))
+            size += len(waiting[-1])
+            if size > WORDS_AT_ONCE:
+                yield np.concatenate(waiting), _places([len(t) for t in waiting])
+                waiting, size = [], 0
+        if waiting:
+            yield np.concatenate(waiting), _places([len(t) for t in waiting])
+
+    def counted(found: dict[int, list[np.ndarray]]) -> Iterator[pd.DataFrame]:
+        for k, waiting in found.items():
+            if not waiting:
+                continue
+            grams = np.concatenate(waiting)
+            waiting.clear()
+            grams, n = np.unique(grams, return_counts=True)
+            cuts = np.searchsorted(grams, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(HASH_BITS - bits))
+            parts = [(f, packed(g, m)) for f, (g, m) in enumerate(zip(np.split(grams, cuts), np.split(n, cuts))) if len(g)]
+            yield pd.DataFrame(parts, columns=["file", "grams"]).assign(k=k)
+
+    return texts.select("text").mapInPandas(count, "k int, file int, grams binary")
+
+
 def _gram_counts(words: DataFrame) -> DataFrame:
     """(k, gram, n) of the n-grams inside words, weighted by the words' counts."""
 
@@ -129,6 +189,8 @@ class LanguageModel:
     word_bits: int
     first_symbols: list[int]
     new_symbol: float  # probability of each symbol that no training text holds
+    gram_bits: int
+    gram_files: dict[tuple[int, int], int]  # distinct n-grams in the file of each (k, number)
     open_files: dict = field(default_factory=dict)
 
     def __getstate__(self):
@@ -152,8 +214,49 @@ class LanguageModel:
                 out[mine] = np.where(known[at] == h[mine], part["n"][at], 0)
         return out
 
+    def gram_counts(self, k: int, grams: np.ndarray) -> np.ndarray:
+        """How often each n-gram of ``k`` words stands in the training texts."""
+        order = grams.argsort()
+        grams, n = grams[order], np.zeros(len(grams), np.int64)
+        file = (grams >> np.uint64(HASH_BITS - self.gram_bits)).astype(np.int64)
+        numbers, starts = np.unique(file, return_index=True)
+        for f, start, end in zip(numbers.tolist(), starts, np.append(starts[1:], len(grams))):
+            if (k, f) in self.gram_files:
+                n[start:end] = look_up(self._arrays(f"grams-{k}-{f}"), grams[start:end], self.gram_bits)
+        out = np.empty_like(n)
+        out[order] = n
+        return out
+
+    def log_p_in_text(self, words: list[bytes], n: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """log10 probability of each word of the texts after the words before it.
+
+        ``words`` are the distinct words and ``n`` their counts; ``ids`` are the
+        texts' words as indexes of these, and ``place`` is each one's place in its
+        text. Every context c is interpolated with the one shorter by a word:
+        p(w | c) = (n(c w) + m p(w | shorter c)) / (n(c) + m), where m is the mean
+        number of different words after a context of that length.
+        """
+        spelled = self.log_p(words) * np.log(10)
+        if not self.tokens:
+            return spelled[ids] / np.log(10)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[ids]
+        with np.errstate(divide="ignore"):  # the logarithm of no occurrence is -inf
+            log_p = (np.logaddexp(np.log(n), np.log(self.kinds) + spelled) - np.log(self.tokens + self.kinds))[ids]
+            before, contexts = n[ids], self.kinds
+            for k in range(2, WORD_ORDER + 1):
+                kinds = sum(m for (size, _), m in self.gram_files.items() if size == k)
+                if not kinds:
+                    break
+                ends, grams = word_grams(hashes, place, k)
+                found, mean = np.zeros(len(ids), np.int64), kinds / contexts
+                found[ends] = self.gram_counts(k, grams)
+                log_p[ends] = (np.logaddexp(np.log(found[ends]), np.log(mean) + log_p[ends])
+                               - np.log(before[ends - 1] + mean))
+                before, contexts = found, kinds
+        return log_p / np.log(10)
+
     def log_p(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word under the n-gram model."""
+        """log10 probability of each word's spelling under the n-gram model of characters."""
         symbols, owner, place = _spelled(words)
         padded = np.concatenate((np.zeros(ORDER - 1, np.uint8), symbols))
         reach = np.minimum(place, ORDER - 1)  # symbols before it in the same word
@@ -215,6 +318,15 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
         write_arrays(f"{folder}/trie-{key[0]}", build(levels))
         return pd.DataFrame({"file": [key[0]]})
 
+    gram_bits = (tokens // TEXT_PER_FILE).bit_length()
+
+    def write_grams(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        grams, n = merged(part["grams"].tolist())
+        write_arrays(f"{folder}/grams-{key[0]}-{key[1]}", table(grams, n, gram_bits))
+        return pd.DataFrame({"k": [key[0]], "file": [key[1]], "kinds": [len(grams)]})
+
+    gram_files = (_word_gram_counts(texts, gram_bits).groupBy("k", "file")
+                  .applyInPandas(write_grams, "k int, file int, kinds bigint").collect())
     (words.mapInPandas(hashed, "file bigint, hash bigint, n bigint")
      .groupBy("file").applyInPandas(write_words, "file bigint").count())
     counted = materialize(_gram_counts(words), run_dir(spark, "grams"))
@@ -223,15 +335,16 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
     first = F.expr("shiftright(gram, 8 * (k - 1))").alias("first")
     written = (grams.select("*", first).groupBy("first").applyInPandas(write_trie, "file bigint").collect())
     new_symbol = max(1, symbols) / (total + max(1, symbols)) / SYMBOLS
-    return LanguageModel(folder, int(tokens), int(kinds), bits, sorted(r[0] for r in written), new_symbol)
+    return LanguageModel(folder, int(tokens), int(kinds), bits, sorted(r[0] for r in written), new_symbol,
+                         gram_bits, {(r.k, r.file): r.kinds for r in gram_files})
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add n_tokens, n_known, train_tokens, base_score and score to every row.
 
     Tokens are the text's words and one end. base_score sums the log10 of the
-    tokens' add-one frequencies, score is the log10 probability of the tokens
-    under the n-gram model. A null text is empty: only its end is scored. Input
+    tokens' add-one frequencies, score is the log10 probability of the text: of
+    each token after the ones before it. A null text is empty: only its end is scored. Input
     columns of these names are replaced.
     """
 
@@ -240,7 +353,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             rows, waiting, size = [], [], 0
             for text in texts:
-                waiting.append([*spaced_words(text), b""])
+                waiting.append([b"", *spaced_words(text), b""])
                 size += len(text or "")
                 if size > CHUNK:
                     rows += scored(waiting)
@@ -249,15 +362,18 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
 
     def scored(texts: list[list[bytes]]) -> Iterator[tuple]:
-        number = {w: i for i, w in enumerate(set().union(*texts))}
-        if not number:
+        if not texts:
             return
-        words = list(number)
-        n, log_p = model.counts(words), model.log_p(words)
+        number = {w: i for i, w in enumerate(set().union(*texts))}
+        words, sizes = list(number), [len(t) for t in texts]
+        n = model.counts(words)
         base = np.log10((n + 1) / (model.tokens + model.kinds + 1))
-        for tokens in texts:
-            ids = np.fromiter(map(number.__getitem__, tokens), np.int64, len(tokens))
-            yield len(ids), int((n[ids] > 0).sum()), float(base[ids].sum()), float(log_p[ids].sum())
+        ids, place = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.int64, sum(sizes)), _places(sizes)
+        log_p = model.log_p_in_text(words, n, ids, place)
+        starts = np.cumsum([1, *sizes[:-1]])  # the empty word before a text is no token of it
+        for start, size in zip(starts.tolist(), sizes):
+            own = slice(start, start + size - 1)
+            yield size - 1, int((n[ids[own]] > 0).sum()), float(base[ids[own]].sum()), float(log_p[own].sum())
 
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return (docs.drop(*names).withColumn("_s", score("text"))
