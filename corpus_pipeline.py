@@ -3,8 +3,8 @@
 Each stage takes (spark, docs, data_dir) and works on all documents that the one
 before kept. Its result is written as Parquet and read again, so a lost executor
 costs no more than the stage at hand. All stages but the last return the columns
-of ``documents``; the last adds the encoded text. Rows with nulls, copies of rows
-and empty tables pass through every stage.
+of ``documents``; the last adds the encoded text. Every stage takes
+rows with nulls, copies of rows and empty tables.
 """
 
 from __future__ import annotations
@@ -29,8 +29,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no known language is recognised: without letters, or undecided."""
-    named = identify_language(docs, train_language_model(docs))
+    """Drop documents in which no known language is recognised: without letters, or undecided.
+
+    If no document has both a text and a language, there is none to recognise, and
+    all documents with letters are kept.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = identify_language(docs, model)
     return named.where("lang_pred <> 'und' and score >= 0.5").select(docs.columns)
 
 

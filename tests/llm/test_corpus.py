@@ -15,6 +15,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from touchline.llm.components import connected_components
 from touchline.llm.decontamination import contamination
 from touchline.llm.fingerprints import fingerprint_edits
@@ -86,6 +87,15 @@ def test_languages(spark, docs, nothing):
     assert {r.lang_pred for r in identify_language(docs, train_languages(nothing)).collect()} == {"und"}
 
 
+def test_unlabelled_documents_pass_the_language_stage(spark, docs, nothing):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = keep_known_languages(spark, unlabelled, "")
+    with_letters = [i for i, t in enumerate(TEXTS) if t and any(c.isalpha() for c in t)]
+    assert kept.columns == docs.columns
+    assert sorted({r.doc_id for r in kept.collect() if r.doc_id is not None}) == with_letters
+    assert keep_known_languages(spark, nothing, "").isEmpty()
+
+
 def test_quality(spark, nothing):
     good = [(i, f"plain words of number {i} stand in this text", "en", "a", None) for i in range(0, 300, 2)]
     bad = [(i, f"### BUY %%% {i} &&& NOW", None, "b", None) for i in range(1, 300, 2)]
