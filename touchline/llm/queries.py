@@ -17,7 +17,9 @@ from touchline.llm.language import identify_language, train_language_model as tr
 from touchline.llm.language_model import score_texts, train_language_model
 from touchline.llm.licenses import scan_licenses
 from touchline.llm.near_duplicates import near_duplicates
+from touchline.llm.phrases import collocations
 from touchline.llm.quality import score_quality, train_quality_model
+from touchline.llm.repeats import without_repeats
 from touchline.llm.subwords import decode_pieces, encode_texts
 from touchline.llm.token_counts import count_tokens
 from touchline.llm.url_filters import judge_urls
@@ -98,3 +100,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document consists of benchmark passages."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return contamination(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that earlier ones hold."""
+    left = without_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
