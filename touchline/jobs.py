@@ -351,7 +351,7 @@ def _fitted(spark: SparkSession, data_dir: str, name: str):
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the train rows; Target, prob and prediction of each test row."""
     model, split, out = _fitted(spark, data_dir, "train_classifier")
-    model.write().overwrite().save(f"{out}/fitted_model")
+    mdl.save_model(model, spark.read.parquet(f"{out}/scaling_stats"), f"{out}/model")
     return mdl.score(model, split.where(F.col("split") == "test"), [*KEY, "Target"])
 
 
@@ -388,7 +388,7 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     test rows with the reloaded model."""
     model, split, out = _fitted(spark, data_dir, "score_saved_model")
     stats = spark.read.parquet(f"{out}/scaling_stats")
-    mdl.save_model(model, MODEL_FEATURES, stats, f"{out}/model")
+    mdl.save_model(model, stats, f"{out}/model")
     saved = mdl.SavedModel(spark, f"{out}/model")
     if saved.features != MODEL_FEATURES:
         raise ValueError("reloaded feature order differs from the saved one")
@@ -419,7 +419,7 @@ def _trained(spark: SparkSession, data_dir: str, name: str, evaluate: bool = Fal
     else:
         split = mdl.train_test_split(mdl.training_set(features))
         model = mdl.fit_classifier(split.where(F.col("split") == "train"), MODEL_FEATURES, training_params(spark))
-        mdl.save_model(model, MODEL_FEATURES, stats, f"{out}/model")
+        mdl.save_model(model, stats, f"{out}/model")
     return feeds, processed, f"{out}/model", out
 
 

@@ -1,7 +1,7 @@
 """Training, evaluation, persistence and scoring of the home-win classifier.
 
-The classifier is Spark ML's gradient-boosted trees over the 31 features in
-model order. Splits and folds are exact and depend only on row keys and the
+The classifier is boosted trees (:mod:`touchline.operators.boosting`) over the 31
+features in model order. Splits and folds are exact and depend only on row keys and the
 seed (see :mod:`touchline.operators.ranking`), so results do not change with
 partitioning. Metrics are one aggregate over the scored rows.
 """
@@ -9,20 +9,16 @@ partitioning. Metrics are one aggregate over the scored rows.
 from __future__ import annotations
 
 import json
-from functools import partial
-from multiprocessing.pool import ThreadPool
-
-from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.boosting import feature_vector, fit_trees, probability
 from touchline.operators.ranking import split_exact, split_latest, stratified_folds
 from touchline.operators.scaling import MODEL_FEATURES
-from touchline.session import materialize, run_dir
+from touchline.session import materialize, run_dir, shared_dir
 
 KEY = ["file_id", "line_no"]
 
@@ -33,11 +29,9 @@ GBT_PARAMS = {
     "stepSize": 0.01,
     "maxDepth": 7,
     "subsamplingRate": 0.8,
-    "featureSubsetStrategy": "0.8",
+    "featureRate": 0.8,
     "seed": 42,
 }
-# Partitions of the training rows; fixed, as the fitted model depends on them.
-FIT_PARTITIONS = 8
 SEED = 42
 TEST_FRACTION = 0.2
 N_FOLDS = 5
@@ -65,35 +59,46 @@ def chronological_split(training: DataFrame, test_fraction: float = TEST_FRACTIO
     return split_latest(training, ["Date", *KEY], test_fraction)
 
 
-def make_pipeline(names: list[str], params: dict | None = None) -> Pipeline:
-    p = dict(GBT_PARAMS if params is None else params)
-    assembler = VectorAssembler(inputCols=list(names), outputCol="features", handleInvalid="error")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", **p)
-    return Pipeline(stages=[assembler, gbt])
+class Classifier(NamedTuple):
+    """A fitted model: its features in order, and its trees."""
+
+    names: list[str]
+    trees: DataFrame
+
+
+def _fit(rows: DataFrame, names: list[str], models: F.Column, params: dict | None) -> DataFrame:
+    # Fits of the same rows and parameters share a folder, so a stopped one goes on.
+    folder = f"{shared_dir(rows.sparkSession)}/touchline/boosted-trees"
+    return fit_trees(rows, KEY, names, models, GBT_PARAMS if params is None else params, folder)
 
 
-def fit_classifier(train_rows: DataFrame, names: list[str] = MODEL_FEATURES,
-                   params: dict | None = None) -> PipelineModel:
+def fit_classifier(train_rows: DataFrame, names: list[str] = MODEL_FEATURES, params: dict | None = None) -> Classifier:
     """Fit the boosted-tree classifier of Target on ``names``.
 
-    Row sampling depends on where a row lies, so rows are dealt and sorted by
-    their key first: the same rows and seed always give the same model.
+    The same rows and parameters always give the same model.
+    """
+    return Classifier(list(names), _fit(train_rows, names, F.array(F.lit(0)), params))
+
+
+def fit_with_folds(with_folds: DataFrame, names: list[str] = MODEL_FEATURES, params: dict | None = None,
+                   k: int = N_FOLDS, whole: bool = True) -> list[Classifier]:
+    """One model for each fold, without its rows, and last one of all rows if ``whole``.
+
+    All models grow in the same jobs.
     """
-    placed = train_rows.repartition(FIT_PARTITIONS, *KEY).sortWithinPartitions(*KEY)
-    data = placed.select(*names, F.col("Target").cast("double").alias("label"))
-    return make_pipeline(names, params).fit(data)
+    models = F.filter(F.sequence(F.lit(0), F.lit(k if whole else k - 1)), lambda m: m != F.col("fold"))
+    trees = _fit(with_folds, names, models, params)
+    return [Classifier(list(names), trees.where(F.col("model") == m)) for m in range(k + whole)]
 
 
-def score(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def score(model: Classifier, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add prob (probability of class 1) and prediction (prob > 0.5) to rows.
 
     A map-only transform: every row is scored independently.
     """
     keep = rows.columns if keep is None else keep
-    out = model.transform(rows)
-    prob = vector_to_array(F.col("probability"))[1]
-    return out.select(*keep, prob.alias("prob"),
-                      F.when(prob > 0.5, 1).otherwise(0).alias("prediction"))
+    prob = probability(rows.sparkSession, model.trees)(feature_vector(model.names))
+    return rows.select(*keep, prob.alias("prob")).withColumn("prediction", F.when(F.col("prob") > 0.5, 1).otherwise(0))
 
 
 def classification_metrics(scored: DataFrame, label: str = "Target") -> DataFrame:
@@ -123,25 +128,19 @@ def folds(train_rows: DataFrame, k: int = N_FOLDS, seed: int = SEED) -> DataFram
     return stratified_folds(train_rows, KEY, "Target", k, seed)
 
 
-def cross_validate(with_folds: DataFrame, names: list[str] = MODEL_FEATURES,
-                   params: dict | None = None, k: int = N_FOLDS) -> DataFrame:
-    """One fresh fit per fold on the other folds; accuracy on the held-out fold.
-
-    The k fits run side by side; each is itself a distributed job.
-    """
-    spark = with_folds.sparkSession
+def fold_accuracy(with_folds: DataFrame, models: list[Classifier]) -> DataFrame:
+    """fold, n_rows and accuracy of each fold's model on its held-out rows."""
+    right = (F.col("prediction") == F.col("Target")).cast("double")
+    scored = [score(model, with_folds.where(F.col("fold") == fold), ["Target"]).agg(
+        F.lit(fold).alias("fold"), F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.avg(right), F.lit(0.0)).alias("accuracy"))
+        for fold, model in enumerate(models)]
+    return reduce(DataFrame.union, scored)
 
-    def held_out(fold: int) -> tuple[int, int, float]:
-        model = fit_classifier(with_folds.where(F.col("fold") != fold), names, params)
-        held = score(model, with_folds.where(F.col("fold") == fold), ["Target"])
-        r = held.agg(F.count(F.lit(1)).alias("n"),
-                     F.avg((F.col("prediction") == F.col("Target")).cast("double")).alias("acc")).first()
-        return fold, int(r["n"]), float(r["acc"] or 0.0)
 
-    fits = [inheritable_thread_target(spark)(partial(held_out, fold)) for fold in range(k)]
-    with ThreadPool(k) as pool:
-        rows = pool.map(lambda fit: fit(), fits)
-    return spark.createDataFrame(rows, "fold int, n_rows bigint, accuracy double")
+def cross_validate(with_folds: DataFrame, names: list[str] = MODEL_FEATURES,
+                   params: dict | None = None, k: int = N_FOLDS) -> DataFrame:
+    """One fresh fit per fold on the other folds; accuracy on the held-out fold."""
+    return fold_accuracy(with_folds, fit_with_folds(with_folds, names, params, k, whole=False))
 
 
 def cv_summary(cv: DataFrame) -> DataFrame:
@@ -152,12 +151,12 @@ def cv_summary(cv: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- persistence
 
-def save_model(model: PipelineModel, names: list[str], stats: DataFrame, path: str) -> None:
-    """Save the fitted pipeline, its ordered feature names and the scaling
-    statistics under ``path`` (model/, features.json, scaling_stats/)."""
+def save_model(model: Classifier, stats: DataFrame, path: str) -> None:
+    """Save the trees, the ordered feature names and the scaling statistics under
+    ``path`` (trees/, features/, scaling_stats/)."""
     spark = stats.sparkSession
-    model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(json.dumps(list(names)),)], "names string") \
+    model.trees.write.mode("overwrite").parquet(f"{path}/trees")
+    spark.createDataFrame([(json.dumps(model.names),)], "names string") \
         .coalesce(1).write.mode("overwrite").json(f"{path}/features")
     stats.write.mode("overwrite").parquet(f"{path}/scaling_stats")
 
@@ -166,8 +165,8 @@ class SavedModel:
     """A model reloaded from :func:`save_model`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.model = PipelineModel.load(f"{path}/model")
         self.features = json.loads(spark.read.json(f"{path}/features").first()["names"])
+        self.model = Classifier(self.features, spark.read.parquet(f"{path}/trees"))
         self.stats = spark.read.parquet(f"{path}/scaling_stats")
 
     def align(self, df: DataFrame, keep: list[str] = KEY) -> DataFrame:
@@ -210,11 +209,11 @@ def train_and_evaluate(training: DataFrame, model_dir: str, stats: DataFrame,
     split = materialize(split, run_dir(spark, "split"))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    model = fit_classifier(train, MODEL_FEATURES, params)
-    save_model(model, MODEL_FEATURES, stats, model_dir)
-    metrics = classification_metrics(score(model, test, ["Target"])).first()
     with_folds = materialize(folds(train), run_dir(spark, "folds"))
-    cv = cross_validate(with_folds, MODEL_FEATURES, params).orderBy("fold").collect()
+    *held_out, model = fit_with_folds(with_folds, MODEL_FEATURES, params)
+    save_model(model, stats, model_dir)
+    metrics = classification_metrics(score(model, test, ["Target"])).first()
+    cv = fold_accuracy(with_folds, held_out).orderBy("fold").collect()
     scores = [float(r["accuracy"]) for r in cv]
     n = len(scores)
     mean = sum(scores) / n
