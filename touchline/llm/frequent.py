@@ -19,7 +19,7 @@ FILTER_BITS = 27
 # Keys that one slice should hold, and the most bits that number the slices.
 SLICE_KEYS, MOST_SLICE_BITS = 1 << 21, 20
 # Bits of a key that a packed run keeps, and bytes of a packed key with its count.
-_KEPT, _WIDTH = 40, 6
+_KEPT, _WIDTH = 32, 5
 
 PACKED = "slice int, shard int, keys binary"
 

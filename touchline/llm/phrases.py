@@ -23,11 +23,14 @@ from touchline.llm.frequent import PACKED, KeyFilter, frequent_keys, pack_keys,
 from touchline.llm.text import WordHashes, mixed
 from touchline.session import materialize, run_dir
 
-SHARDS = 4
+# Tasks share the work within a shard; fewer shards let fewer rare phrases through.
+SHARDS = 2
 LONGEST = 4
+# Parts of a language's phrases that are ranked on their own first.
+RANKED_PARTS = 64
 UNKNOWN = "und"
 # Bytes of text that a task handles at once.
-CHUNK = 1 << 22
+CHUNK = 1 << 21
 
 _UPPER, _LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 _PIECES = bytes.maketrans(_UPPER + b".,;:!?\v\f\r", _LOWER + b"\n" * 9)
@@ -159,8 +162,12 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame
     alone = scored.select("lang", "phrase", "cut.*").join(inside, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer").cast("decimal(20,0)") < 80 * F.col("a").cast("decimal(20,0)")))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = alone.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of each part first, so that no task ranks all phrases of a language.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    best = alone.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for parts in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*parts).orderBy(*order))
+        best = best.withColumn("rank", place).where(F.col("rank") <= top)
     words = counts.where("length = 0").select("lang", "n")
     return best.join(words, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase",
                                            "a", "l", "r", "n", "score")
