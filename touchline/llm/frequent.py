@@ -9,6 +9,8 @@ The more keys it holds, the more rare ones pass: that costs time, not correctnes
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -82,6 +84,18 @@ def frequent_keys(packed: DataFrame, bits: int, least: int) -> KeyFilter:
     return KeyFilter(spark.sparkContext.broadcast(bytes(whole)))
 
 
+def key_filter(keys: DataFrame) -> KeyFilter:
+    """Filter of the column ``key``, a 64-bit hash."""
+    bits = slice_bits(keys.count())
+
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            if len(f):
+                yield pack_keys(np.unique(f["key"].to_numpy(np.int64).view(np.uint64)), 1, bits)
+
+    return frequent_keys(keys.select("key").mapInPandas(pack, PACKED), bits, 1)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """UTF-8 bytes of all texts."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
