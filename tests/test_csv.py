@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from touchline.session import shared_dir
-from touchline.sources.csv import read_csv_text, write_csv
+import pytest
+
+from touchline.plans.process import process_csv_folders
+from touchline.session import run_dir, shared_dir
+from touchline.sources.csv import read_csv_folder, read_csv_text, write_csv
 
 
 def test_round_trip_keeps_awkward_text(spark):
@@ -18,3 +21,32 @@ def test_round_trip_keeps_awkward_text(spark):
     back = read_csv_text(spark, path, df.columns)
     retyped = back.selectExpr("CAST(id AS BIGINT) AS id", "a", "b", "c", "CAST(d AS DOUBLE) AS d")
     assert sorted(retyped.collect()) == sorted(df.collect())
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up files, some of them damaged on purpose.
+    files = {"a.csv": 'Team,Goals,note\nLeeds,1," x, ""y""\nz "\n,,\nLeeds,1," x, ""y""\nz "\n', "b.csv": "Goals,goals,Team\r\n2,9,Hull\r\n",
+             "c 1.csv": "\ufeffGoals,Team\n3,York\n", "empty.csv": "", "lacks.csv": "goals,Team\n4,Bury\n", "only.csv": "Team,Goals\n"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    lines, skipped = read_csv_folder(spark, str(tmp_path), ["Team", "Goals", "note"], ["Team", "Goals"])
+    assert sorted(map(tuple, lines.collect()), key=str) == sorted([
+        ("a.csv", "Leeds", "1", ' x, "y"\nz '), ("a.csv", None, None, None), ("a.csv", "Leeds", "1", ' x, "y"\nz '),
+        ("b.csv", "Hull", "2", None), ("c 1.csv", "York", "3", None)], key=str)
+    assert sorted(map(tuple, skipped.collect())) == [
+        ("empty.csv", "unreadable", []), ("lacks.csv", "missing_columns", ["Goals"])]
+
+
+def test_folders_become_the_processed_table(spark, tmp_path):
+    # Made-up results, one with unreadable goals.
+    for folder, text in (("matches", "Date,HomeTeam,AwayTeam,FTHG,FTAG\n01/02/2020,Manchester City,Hull,2.0,NA\n"
+                          "01/02/2020,Hull,York,x,1\n"), ("squads", "Player,Team,Goals,Assists\nA,Man City,3,1\nB,Man City,3,1\n")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "f.csv").write_text(text)
+    out = run_dir(spark, "folders")
+    got = process_csv_folders(spark, str(tmp_path / "matches"), str(tmp_path / "squads"), out).collect()
+    assert [(r.source, str(r.Date), r.HomeTeam, r.FTHG, r.FTAG, r.HomeTeamGoals, r.AwayTeamGoals) for r in got] == [
+        ("f.csv", "2020-02-01", "Man City", 2, None, 6, None)]
+    assert [r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["bad_goals"]
+    with pytest.raises(ValueError, match="no valid season file"):
+        process_csv_folders(spark, str(tmp_path / "squads"), str(tmp_path / "squads"), out)

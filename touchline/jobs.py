@@ -35,9 +35,10 @@ from touchline.operators.summaries import (
 )
 from touchline.plans import audit
 from touchline.plans import features as feat
+from touchline.plans import insight
 from touchline.plans import model as mdl
 from touchline.plans import process as proc
-from touchline.plans.fixtures import featurized_fixtures, fixtures_without_history as no_history, forecast
+from touchline.plans.fixtures import dated_fixtures, featurized_fixtures, fixtures_without_history as no_history, forecast
 from touchline.plans.publish import publish
 from touchline.session import materialize, run_dir, shared_dir
 from touchline.sources import catalog
@@ -515,6 +516,36 @@ def point_in_time_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.train_and_evaluate(training, f"{out}/model", stats, training_params(spark), chronological=True)
 
 
+def model_vs_bookmaker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model, bookmaker and base rate on the same held-out matches, by year."""
+    table, out = _pit(spark, data_dir, "model_vs_bookmaker")
+    training = mdl.target_label(table).select(*KEY, "Date", *MODEL_FEATURES, "Target")
+    split = materialize(mdl.chronological_split(training), run_dir(spark, "split"))
+    train, test = (split.where(F.col("split") == side) for side in ("train", "test"))
+    model = mdl.fit_classifier(train, MODEL_FEATURES, training_params(spark))
+    processed = spark.read.parquet(f"{out}/processed").where("FTHG is not null and FTAG is not null")
+    scored = mdl.score(model, test, [*KEY, "Date", "Target"]).join(
+        processed.select(*KEY, "B365H", "B365D", "B365A"), KEY)
+    return insight.brier_by_year(scored, train.agg(F.avg("Target")).first()[0])
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy that each feature's values are worth to the saved model."""
+    model, split, out = _fitted(spark, data_dir, "feature_importance")
+    mdl.save_model(model, spark.read.parquet(f"{out}/scaling_stats"), f"{out}/model")
+    return insight.feature_importance(mdl.SavedModel(spark, f"{out}/model").model, split.where(F.col("split") == "test"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of upcoming fixtures lie from those of past matches."""
+    feeds, matches, out = _feeds(spark, data_dir), _matches(spark, data_dir), run_dir(spark, "feature_drift")
+    history = materialize(feat.filled(feat.unscaled_features(matches)).select(*MODEL_FEATURES), f"{out}/history")
+    fixtures = feat.attach_history(dated_fixtures(feeds.fixture_lines, feeds.season_files),
+                                   feat.history_states(matches, out_dir=f"{out}/states"))
+    upcoming = materialize(fixtures.fillna(0, subset=MODEL_FEATURES).select(*MODEL_FEATURES), f"{out}/fixtures")
+    return insight.feature_drift(history, upcoming, MODEL_FEATURES)
+
+
 # ---------------------------------------------------------------- profiles
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

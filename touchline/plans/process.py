@@ -13,7 +13,16 @@ from touchline.operators.clean import (
     team_player_totals,
 )
 from touchline.session import materialize, read_table, run_dir
-from touchline.sources.catalog import typed_match_scan, typed_player_scan, valid_files
+from touchline.functions.text import count_from_text
+from touchline.sources.catalog import (
+    REQUIRED_COLUMNS,
+    file_status,
+    typed_match_columns,
+    typed_match_scan,
+    typed_player_scan,
+    valid_files,
+)
+from touchline.sources.csv import read_csv_folder
 
 PROCESSED_COLUMNS = [
     "file_id", "line_no", "Div", "Date", "Time", "HomeTeam", "AwayTeam", "FTHG", "FTAG",
@@ -75,9 +84,12 @@ def quarantine(match_lines: DataFrame, season_files: DataFrame) -> DataFrame:
 
 def process_matches(feeds: Feeds, out_dir: str) -> DataFrame:
     """Write the processed table (ordered by Date nulls last, file_id, line_no)
-    to ``out_dir``/processed and the quarantine to ``out_dir``/quarantine,
-    replacing earlier output; return the processed table as read back."""
+    to ``out_dir``/processed, the quarantine to ``out_dir``/quarantine and the files
+    it skips to ``out_dir``/skipped_files, replacing earlier output; return the
+    processed table as read back."""
     require_valid_match_files(feeds.season_files)
+    skipped = file_status(feeds.season_files).where("status <> 'ok' and kind in ('matches', 'players')")
+    skipped.write.mode("overwrite").parquet(f"{out_dir}/skipped_files")
     # Both outputs come from one typed scan, written once.
     typed = materialize(typed_match_scan(feeds.match_lines, feeds.season_files, keep_raw=True),
                         run_dir(feeds.spark, "typed"))
@@ -86,3 +98,28 @@ def process_matches(feeds: Feeds, out_dir: str) -> DataFrame:
     (table.orderBy(F.col("Date").asc_nulls_last(), "file_id", "line_no")
      .write.mode("overwrite").parquet(f"{out_dir}/processed"))
     return feeds.spark.read.parquet(f"{out_dir}/processed")
+
+
+def process_csv_folders(spark: SparkSession, match_dir: str, squad_dir: str, out_dir: str) -> DataFrame:
+    """The processed match table of a folder of season files and one of squad files.
+
+    Every line counts, equal ones too; ``source`` names its file. Writes processed,
+    quarantine and skipped_files below ``out_dir``, replacing earlier output, and
+    returns the processed table as read back. Fails without a valid season file.
+    """
+    columns = ["Div", "Date", "Time", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "HTHG", "HTAG", "Referee", "HS", "AS",
+               "B365H", "B365D", "B365A", "Attendance"]
+    lines, skipped = read_csv_folder(spark, match_dir, columns, REQUIRED_COLUMNS["matches"])
+    squads, skipped_squads = read_csv_folder(spark, squad_dir, ["Team", "Goals", "Assists"], REQUIRED_COLUMNS["players"])
+    skipped.union(skipped_squads).write.mode("overwrite").parquet(f"{out_dir}/skipped_files")
+    if lines.isEmpty():
+        raise ValueError(f"no valid season file with lines in {match_dir}")
+    keyed = lines.withColumns({"file_id": F.col("source"), "line_no": F.lit(None).cast("int")})
+    typed = materialize(keyed.select(*typed_match_columns(), F.col("Date").alias("raw_date"), F.col("FTHG").alias("raw_fthg"),
+                                     F.col("FTAG").alias("raw_ftag")), run_dir(spark, "typed"))
+    quarantine_bad_lines(typed).drop("line_no").withColumnRenamed("file_id", "source") \
+        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    totals = team_player_totals(squads.select("Team", *[count_from_text(c).alias(c) for c in ("Goals", "Assists")]))
+    table = join_player_totals(standardize_names(drop_quarantined(typed)), totals)
+    table.select(F.col("file_id").alias("source"), *PROCESSED_COLUMNS[2:]).write.mode("overwrite").parquet(f"{out_dir}/processed")
+    return spark.read.parquet(f"{out_dir}/processed")
