@@ -203,7 +203,8 @@ def repeated_spans(docs: DataFrame, first: KeyFilter, k: int = PASSAGE) -> DataF
     edges = materialize(_shared_edges(texts, first, k, shared), f"{out}/edges")
     paths = materialize(_paths(texts, first, k, shared, _cuts(edges, bits)), f"{out}/paths")
     found = paths.join(edges.select("key", "first"), "key")
-    sources = found.where("doc_id = first").select("key", "digest").distinct()
+    # Written first, so that a passage of very many documents can be split in the join.
+    sources = materialize(found.where("doc_id = first").select("key", "digest").distinct(), f"{out}/sources")
     return found.where("doc_id > first").join(sources, ["key", "digest"], "left_semi") \
         .select("doc_id", "at", "words", "digest")
 
