@@ -32,8 +32,8 @@ def test_decimals(spark):
 
 
 def test_attendance(spark):
-    values = ["23,456", "1,234,567", "512", "12,34", "", None, "1,2345"]
-    assert _one_column(spark, values, attendance_from_text) == [23456, 1234567, 512, None, None, None, None]
+    values = ["23,456", "1,234,567", "512", "12,34", "", None, "1,2345", "512\n"]
+    assert _one_column(spark, values, attendance_from_text) == [23456, 1234567, 512, None, None, None, None, None]
 
 
 def test_dates(spark):
@@ -45,6 +45,6 @@ def test_dates(spark):
 def test_bad_text_flags(spark):
     dates = ["09/08/14", "TBC", "", None, "31/02/2019"]
     assert _one_column(spark, dates, is_bad_date_text) == [False, True, False, False, True]
-    goals = ["2", " 2.0", "NA", "N/A", "NaN", "nan", "null", "", None, "two", "2.5"]
+    goals = ["2", " 2.0", "NA", "N/A", "NaN", "nan", "null", "", None, "two", "2.5", "2\n"]
     assert _one_column(spark, goals, is_bad_goal_text) == [False, False, False, False, False, False, False,
-                                                           False, False, True, True]
+                                                           False, False, True, True, True]

@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z, as $ would also allow a line break after the text.
 # Count cells: digits, optionally followed by ".0", after trimming blanks.
-_COUNT_RE = r"^[0-9]+(\.0)?$"
+_COUNT_RE = r"^[0-9]+(\.0)?\z"
 # Attendance: digits with optional "," thousands separators.
-_ATTENDANCE_RE = r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)$"
+_ATTENDANCE_RE = r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)\z"
 # The three accepted date forms, day first.
-_DMY4_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_DMY2_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"
-_ISO_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DMY4_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_DMY2_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{2}\z"
+_ISO_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Goal cells that mean "missing" rather than "unreadable".
 MISSING_GOAL_TOKENS = ["NA", "N/A", "NaN", "nan", "null"]
 
