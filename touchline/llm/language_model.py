@@ -42,7 +42,7 @@ WORD_ORDER = 3
 TEXT_PER_FILE = 2_000_000
 # Words hashed at once in a task, and n-grams of one size counted at once.
 WORDS_AT_ONCE = 1 << 18
-GRAMS_AT_ONCE = 1 << 21
+GRAMS_AT_ONCE = 1 << 19
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -376,6 +376,6 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield size - 1, int((n[ids[own]] > 0).sum()), float(base[ids[own]].sum()), float(log_p[own].sum())
 
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    return (docs.drop(*names).withColumn("_s", score("text"))
-            .select("*", "_s.n_tokens", "_s.n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-                    "_s.base_score", "_s.score").drop("_s"))
+    return (docs.drop(*names).select(F.struct("*").alias("row"), score("text").alias("s"))
+            .select("row.*", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+                    "s.base_score", "s.score"))
