@@ -8,7 +8,6 @@ and summing the rows of their n-grams.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,6 @@ BUCKET_BITS = 15
 SMOOTHING = 0.5
 # Characters handled at once; longer texts are read in pieces.
 PIECE = 1 << 19
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -101,12 +99,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame({"lang_pred": "und", "score": np.zeros(len(texts))})
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if shared.value.languages else []
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if shared.value.languages else []
         if known:
             p = shared.value.scores([texts.iloc[i] for i in known])
             out.loc[known, "lang_pred"] = np.array(shared.value.languages, object)[p.argmax(axis=1)]
             out.loc[known, "score"] = p.max(axis=1)
         return out
 
-    return (docs.drop("lang_pred", "score").withColumn("_language", predict("text"))
-            .select("*", "_language.*").drop("_language"))
+    return (docs.drop("lang_pred", "score").select(F.struct("*").alias("row"), predict("text").alias("language"))
+            .select("row.*", "language.*"))
