@@ -24,7 +24,7 @@ from touchline.llm.language_model import score_texts, train_language_model
 from touchline.llm.licenses import scan_licenses
 from touchline.llm.near_duplicates import first_of_each_group, near_duplicates
 from touchline.llm.quality import score_quality, train_quality_model
-from touchline.llm.subwords import decode_pieces, encode_texts
+from touchline.llm.subwords import DoubleArrayTrie, decode_pieces, encode_texts, round_trips
 from touchline.llm.text import plain_words, spaced_words
 from touchline.llm.token_counts import count_tokens
 from touchline.llm.url_filters import judge_urls
@@ -81,8 +81,10 @@ def test_languages(spark, docs, nothing):
     known = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "fr")],
                                   "text string, lang string")
     model = train_languages(known)
-    asked = spark.createDataFrame([("the dog",), ("die Katze",), ("12 !",), (None,)], "text string")
-    assert [r.lang_pred for r in identify_language(asked, model).collect()] == ["en", "de", "und", "und"]
+    asked = spark.createDataFrame([(t, "kept") for t in ("the dog", "die Katze", "12 !", None, "½ ² 12", "Ⅷ", "_")],
+                                  "text string, _language string")
+    got = identify_language(asked, model).collect()
+    assert [r.lang_pred for r in got] == ["en", "de"] + ["und"] * 5 and {r._language for r in got} == {"kept"}
     assert identify_language(docs, model).count() == docs.count()
     assert {r.lang_pred for r in identify_language(docs, train_languages(nothing)).collect()} == {"und"}
 
@@ -229,6 +231,26 @@ def test_subwords(docs):
     path = _vocabulary("piece_bpe_32k.model")
     rows = decode_pieces(encode_texts(docs, path), path).collect()
     assert len(rows) == docs.count() and all(r.decoded == r.text for r in rows)
+    trips = round_trips(docs, path).collect()
+    assert all(r.exact for r in trips) and [r.pieces for r in trips] == [r.pieces for r in rows]
+    assert {r.decoded_sha256 for r in trips} == {None if r.text is None else hashlib.sha256(r.text.encode()).hexdigest()
+                                                 for r in rows}
+    assert round_trips(docs.where("false"), path).isEmpty()
+
+
+def test_the_trie_finds_every_piece_however_they_are_spread():
+    """Successors far apart in a large alphabet leave few fitting places."""
+    draw = random.Random(3)
+    letters = [chr(0x4E00 + i) for i in range(3000)]
+    pieces = letters + [a + b for a in draw.sample(letters, 60) for b in draw.sample(letters, 40)]
+    trie = DoubleArrayTrie([None, *pieces])
+    for number, piece in enumerate(pieces, 1):
+        state = 0
+        for c in trie.codes(piece):
+            target = trie.base[state] + c
+            assert trie.check[target] == state
+            state = target
+        assert trie.piece[state] == number
 
 
 def test_contamination(spark, docs, nothing):

@@ -20,10 +20,10 @@ from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.phrases import collocations
 from touchline.llm.quality import score_quality, train_quality_model
 from touchline.llm.repeats import without_repeats
-from touchline.llm.subwords import decode_pieces, encode_texts
+from touchline.llm.subwords import round_trips
 from touchline.llm.token_counts import count_tokens
 from touchline.llm.url_filters import judge_urls
-from touchline.session import read_table, run_dir
+from touchline.session import read_table, shared_dir
 
 # Longest context of the models that the texts are prepared for.
 TOKEN_LIMIT = 1024
@@ -81,19 +81,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of each document, and whether they exceed one context."""
+    """Tokens of each document, and whether they exceed one context.
+
+    Counts stay in one folder below the shared one, so later runs encode new texts only.
+    """
     counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"),
-                           run_dir(spark, "token-counts"))
+                           f"{shared_dir(spark)}/touchline/token-counts")
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def subword_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to exactly its text."""
-    path = vocabulary("piece_bpe_32k.model")
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), path)
-    return decode_pieces(encoded, path).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return round_trips(docs, vocabulary("piece_bpe_32k.model")).select(
         "doc_id", F.greatest(F.size("pieces"), F.lit(0)).cast("bigint").alias("n_pieces"), "pieces",
-        F.sha2("decoded", 256).alias("decoded_sha256"), F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+        "decoded_sha256", "exact")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

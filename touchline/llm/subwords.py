@@ -10,6 +10,7 @@ every text decodes to itself.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import defaultdict
@@ -94,7 +95,7 @@ class DoubleArrayTrie:
         size = len(children) * 2 + len(code) + 2
         self.base, self.check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
         self.piece = np.full(size, -1, np.int32)
-        state, free_from = {0: 0}, 1
+        state, free_from, last = {0: 0}, 1, 0
         cells = bytearray(size)
         taken = np.frombuffer(cells, np.uint8)
         taken[0] = 1
@@ -102,6 +103,10 @@ class DoubleArrayTrie:
         for node in order:
             codes = np.fromiter(children[node], np.int64, len(children[node]))
             if len(codes):
+                if last + len(code) + 2 > len(taken):  # behind the last taken cell, any node must fit
+                    cells = cells + bytes(len(cells))
+                    taken = np.frombuffer(cells, np.uint8)
+                    self._resize(len(cells))
                 if len(codes) == 1:
                     base = cells.index(0, max(free_from, int(codes[0]))) - int(codes[0])
                 else:
@@ -109,6 +114,7 @@ class DoubleArrayTrie:
                 s = state[node]
                 self.base[s] = base
                 taken[base + codes] = 1
+                last = max(last, base + int(codes.max()))
                 self.check[base + codes] = s
                 for c, child in children[node].items():
                     state[child] = base + c
@@ -116,8 +122,14 @@ class DoubleArrayTrie:
                     order.append(child)
                 while taken[free_from]:
                     free_from += 1
+        self._resize(max(len(cells), last + len(code) + 2))  # every move from a state stays inside
         self.longest = max((len(p) for p in pieces if p), default=0)
 
+    def _resize(self, size: int) -> None:
+        more = size - len(self.base)
+        self.base = np.pad(self.base, (0, more))
+        self.check, self.piece = (np.pad(a, (0, more), constant_values=-1) for a in (self.check, self.piece))
+
     def _place(self, taken: np.ndarray, codes: np.ndarray, free_from: int) -> int:
         """The first base at which all codes fall on free cells."""
         low = codes.min()
@@ -131,8 +143,6 @@ class DoubleArrayTrie:
                 if len(fits):
                     return int(fits[0])
             at += 4096
-            if at >= len(taken):
-                raise ValueError("the trie's arrays are too short")
 
     def codes(self, text: str) -> np.ndarray:
         """Code of each character, 0 for characters of no piece."""
@@ -250,3 +260,29 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         return pd.Series([None if ids is None else decode(ids, shared.value) for ids in rows], rows.index, object)
 
     return encoded.withColumn("decoded", back("pieces"))
+
+
+def round_trips(docs: DataFrame, model_path: str, rank_scores: bool = True) -> DataFrame:
+    """Encode each text, decode it again and compare, in one pass.
+
+    Adds ``pieces`` (as ``encode_texts``), ``decoded_sha256`` (of the decoded text)
+    and ``exact`` (whether that is the text itself). A null text has null pieces,
+    no digest, and is exact. Input columns of these names are replaced.
+    """
+    pieces = load_pieces(model_path, rank_scores)
+    shared = docs.sparkSession.sparkContext.broadcast((pieces, DoubleArrayTrie(pieces.text)))
+
+    @F.pandas_udf("pieces array<int>, decoded_sha256 string, exact boolean")
+    def compare(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(*shared.value)
+        for texts in batches:
+            rows = []
+            for text, ids in zip(texts, encoder.encode(texts)):
+                decoded = None if ids is None else decode(ids, encoder.pieces.as_bytes)
+                digest = None if decoded is None else hashlib.sha256(decoded.encode()).hexdigest()
+                rows.append((ids, digest, decoded == text))
+            yield pd.DataFrame(rows, columns=["pieces", "decoded_sha256", "exact"])
+
+    names = ["pieces", "decoded_sha256", "exact"]
+    return (docs.drop(*names).select(F.struct("*").alias("row"), compare("text").alias("trip"))
+            .select("row.*", *[f"trip.{n}" for n in names]))
