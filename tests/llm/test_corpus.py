@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_known_languages
 from touchline.llm.components import connected_components
 from touchline.llm.decontamination import contamination
-from touchline.llm.fingerprints import fingerprint_edits
+from touchline.llm.fingerprints import WeightedSampler, fingerprint_edits, likeness
 from touchline.llm.language import identify_language, train_language_model as train_languages
 from touchline.llm.language_model import score_texts, train_language_model
-from touchline.llm.licenses import scan_licenses
+from touchline.llm.licenses import PHRASES, scan_licenses
 from touchline.llm.near_duplicates import first_of_each_group, near_duplicates
 from touchline.llm.quality import score_quality, train_quality_model
 from touchline.llm.subwords import DoubleArrayTrie, decode_pieces, encode_texts, round_trips
@@ -64,6 +64,46 @@ def test_licenses(docs, nothing):
     assert scan_licenses(docs).count() == docs.count() and scan_licenses(nothing).isEmpty()
 
 
+def test_license_notices_may_lack_or_gain_words_but_not_change_their_version(spark):
+    texts = {
+        "Licensed under the Apache License, Version 2.0": "apache,apache-2.0",
+        "Licensed under the Apache Software License, Version 2.0": "apache-2.0",
+        "Licensed under the GNU General Public License, version 4": "gpl",
+        "GNU General Public License as published by the Free Software Foundation; either version 3 of it": "gpl,gpl-3.0",
+        "public license public license": "", "GNU Affero General Public License": "agpl", "licensed under CC BY ND": "cc-by",
+        "redistribution and use in source or binary forms with or without modification are permitted": "bsd"}
+    got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(texts.values()))
+    assert {r.doc_id: r.score for r in got}[4] == 0.5
+
+
+def test_license_phrases_as_by_comparing_every_place(spark):
+    draw = random.Random(7)
+    words = "gnu general public license apache cc by mit x".split()
+    texts = [" ".join(draw.choices(words, k=draw.randrange(300))) for _ in range(60)]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    for i, text in enumerate(texts):
+        w = text.split()
+        places = [(at, label) for label, phrase in PHRASES for at in range(len(w))
+                  if w[at:at + len(phrase.split())] == phrase.split()]
+        assert (got[i].n_words, got[i].n_base) == (len(w), len(places))
+        assert (got[i].first_word, got[i].last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
+        assert got[i].base_labels == ",".join(sorted({label for _, label in places}))
+
+
+def test_likeness_is_near_the_generalised_jaccard_similarity():
+    """Also of long texts, and of more words than are remembered."""
+    sampler = WeightedSampler()
+    text = lambda start, end, times=1: " ".join(f"w{i}" for i in range(start, end) for _ in range(times))
+    pairs = [(text(0, 10_000), text(10_000, 20_000)), (text(0, 40_000), text(10_000, 40_000)), (text(0, 900), text(0, 900, 2)),
+             (text(0, 300, 3) + " " + text(300, 600), text(0, 600))]
+    for a, b in pairs:
+        x, y = Counter(a.split()), Counter(b.split())
+        assert abs(likeness(sampler.fingerprint(a), sampler.fingerprint(b)) - (x & y).total() / (x | y).total()) < 0.2
+        assert (sampler.fingerprint(a) == WeightedSampler().fingerprint(a)).all()
+    assert likeness(*map(sampler.fingerprint, pairs[0])) < 0.02
+
+
 def test_fingerprints(docs, nothing):
     unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     rows = {r.doc_id: r for r in fingerprint_edits(unique).collect()}

@@ -10,51 +10,68 @@ of the larger ones).
 
 from __future__ import annotations
 
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.text import MAX_REMEMBERED, spaced_words
+from touchline.llm.text import mixed, spaced_words
 
 SAMPLES = 64
-TERM_BITS = 14
-
-
-class _TermIds(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = zlib.crc32(word) >> (32 - TERM_BITS)
-        return value
+# Words whose draws are remembered, and terms of a text looked at together.
+TERMS_AT_ONCE = 1 << 14
+# 64-bit values from which a word's draws in each sample derive: five 32-bit numbers a sample.
+_KEYS = mixed(np.arange(1, 5 * SAMPLES // 2 + 1, dtype=np.uint64))
 
 
 class WeightedSampler:
-    """Draws fingerprints; every instance draws the same values."""
+    """Draws fingerprints. What a word draws follows from its 64-bit hash and the sample's number alone."""
 
     def __init__(self):
-        draw, shape = np.random.default_rng(11), (1 << TERM_BITS, SAMPLES)
-        self.r = draw.gamma(2, 1, shape).astype(np.float32)
-        self.log_c = np.log(draw.gamma(2, 1, shape)).astype(np.float32)
-        self.beta = draw.random(shape, np.float32)
-        self.ids, self.columns = _TermIds(), np.arange(SAMPLES)
+        self.slots: dict[bytes, int] = {}
+        self.hashes = np.empty(TERMS_AT_ONCE, np.uint64)
+        self.r, self.log_c, self.beta = (np.empty((TERMS_AT_ONCE, SAMPLES), np.float32) for _ in range(3))
+
+    def _slots_of(self, words: list[bytes]) -> np.ndarray:
+        """Where the draws of these words (TERMS_AT_ONCE at most) stand; missing ones are made."""
+        new = [w for w in words if w not in self.slots]
+        if len(self.slots) + len(new) > TERMS_AT_ONCE:
+            self.slots.clear()
+            new = words
+        if new:
+            start, end = len(self.slots), len(self.slots) + len(new)
+            self.slots.update(zip(new, range(start, end)))
+            h = self.hashes[start:end] = np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new))
+            u = (mixed(h[:, None] ^ _KEYS).view(np.uint32).reshape(len(new), 5, SAMPLES) + 0.5) / 2 ** 32
+            # The sum of two exponential values is gamma-distributed with shape 2.
+            self.r[start:end] = -np.log(u[:, 0] * u[:, 1])
+            self.log_c[start:end] = np.log(-np.log(u[:, 2] * u[:, 3]))
+            self.beta[start:end] = u[:, 4]
+        return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
 
     def fingerprint(self, text: str) -> np.ndarray:
         """16 bits a sample; a text without words has all bits zero."""
-        words = spaced_words(text)
-        if not words:
+        counts = Counter(spaced_words(text))
+        if not counts:
             return np.zeros(SAMPLES, np.uint16)
-        if len(self.ids) > MAX_REMEMBERED:
-            self.ids.clear()
-        counts = np.bincount(np.fromiter(map(self.ids.__getitem__, words), np.int64, len(words)))
-        terms = counts.nonzero()[0]
-        r, beta = self.r[terms], self.beta[terms]
-        step = np.floor(np.log(counts[terms]).astype(np.float32)[:, None] / r + beta)
-        least = (self.log_c[terms] - r * (step - beta + 1)).argmin(axis=0)
-        code = terms[least] * 0x9E3779B1 + step[least, self.columns].astype(np.int64) * 0x85EBCA77 + 1
-        return ((code & 0xFFFFFFFF) >> 16).astype(np.uint16)
+        words, columns = list(counts), np.arange(SAMPLES)
+        log_n = np.log(np.fromiter(counts.values(), np.float32, len(words)))[:, None]
+        best, code = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
+        for at in range(0, len(words), TERMS_AT_ONCE):
+            terms = self._slots_of(words[at:at + TERMS_AT_ONCE])
+            r, beta = self.r[terms], self.beta[terms]
+            step = np.floor(log_n[at:at + TERMS_AT_ONCE] / r + beta)
+            value = self.log_c[terms] - r * (step - beta + 1)
+            least = value.argmin(axis=0)
+            value, step = value[least, columns], step[least, columns].astype(np.uint64)
+            code = np.where(value < best, mixed(self.hashes[terms[least]] + step), code)
+            best = np.minimum(best, value)
+        return (code >> np.uint64(48)).astype(np.uint16)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
