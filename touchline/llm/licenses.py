@@ -2,9 +2,10 @@
 
 Every rolling word pair of a document is joined to the positions at which it
 stands in the license templates. Hits of one continuous match share the
-difference of the two positions, their diagonal. Hits are summed by diagonal,
+difference of the two positions, their diagonal. Hits are gathered by diagonal,
 neighbouring diagonals are merged (words were inserted or left out), and spans
-that cover enough of a template give its label.
+that hold enough different positions of a template, its last among them, give
+its label.
 """
 
 from __future__ import annotations
@@ -19,22 +20,32 @@ PHRASES = [
     ("cc-by", "cc by"),
     ("mit", "mit license"),
 ]
-# Notices that tell versions and variants; most of their words must match.
+# Notices that tell versions and variants. Their last two words do so, where variants differ.
 NOTICES = [
     ("agpl", "gnu affero general public license"),
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("cc-by-nc", "licensed under cc by nc"),
+    ("cc-by-nc", "creative commons attribution noncommercial"),
     ("cc-by-sa", "licensed under cc by sa"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
     ("gpl-2.0", "licensed under the gnu general public license version 2"),
+    ("gpl-2.0", "gnu general public license as published by the free software foundation either version 2"),
     ("gpl-3.0", "licensed under the gnu general public license version 3"),
+    ("gpl-3.0", "gnu general public license as published by the free software foundation either version 3"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
     ("lgpl", "gnu lesser general public license"),
-    ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+                 "associated documentation files the software to deal in the software without restriction"),
     ("mpl", "mozilla public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Share of a notice's word pairs that a span must hold.
-LEAST_COVER = 0.9
+# A notice may lack one in so many of its word pairs; an inserted or changed word costs one or two.
+PAIRS_PER_MISS = 6
+# Most word pairs of a template: their positions are bits of one number.
+MOST_PAIRS = 63
 # Words that may be inserted or left out between two pieces of one span.
 LARGEST_GAP = 2
 
@@ -45,8 +56,8 @@ def _template_pairs(spark: SparkSession, phrases, notices) -> DataFrame:
     templates = [(label, text, True) for label, text in phrases] + [(label, text, False) for label, text in notices]
     for number, (label, text, is_phrase) in enumerate(templates):
         words = text.split()
-        if len(words) < 2:
-            raise ValueError(f"a template needs two words: {text!r}")
+        if not 1 < len(words) <= MOST_PAIRS + 1:
+            raise ValueError(f"a template needs 2 to {MOST_PAIRS + 1} words: {text!r}")
         rows += [(a, b, number, is_phrase, label, len(words) - 1, at) for at, (a, b) in enumerate(zip(words, words[1:]))]
     return spark.createDataFrame(rows, "ta string, tb string, template int, is_phrase boolean, label string, "
                                        "pairs int, at int").withColumn("gram", F.xxhash64("ta", "tb"))
@@ -81,24 +92,27 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
     document = ["row", "doc_id", "n_words"]
     template = ["template", "is_phrase", "label", "pairs"]
     diagonals = (hits.groupBy(*document, *template, (F.col("pos") - F.col("at")).alias("diagonal"))
-                 .agg(F.count(F.lit(1)).alias("votes"), F.min("pos").alias("start"), F.max("pos").alias("end")))
+                 .agg(F.bit_or(F.expr("shiftleft(1L, greatest(at, 0))")).alias("found"), F.min("pos").alias("start"), F.max("pos").alias("end")))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = ((F.col("diagonal") - F.lag("diagonal").over(order) > LARGEST_GAP)
              | (F.col("start") - F.lag("end").over(order) > LARGEST_GAP + 1))
-    spans = (diagonals.withColumn("whole", F.col("votes") == F.col("pairs"))
+    spans = (diagonals.withColumn("whole", F.bit_count("found") == F.col("pairs"))
              .withColumn("span", F.sum(F.coalesce(apart.cast("int"), F.lit(0))).over(order))
              .groupBy(*document, *template, "span")
-             .agg(F.least(F.lit(1.0), F.sum("votes") / F.col("pairs")).alias("cover"),
+             .agg(F.bit_or("found").alias("found"),
                   F.count_if("whole").alias("places"),
                   F.min(F.when(F.col("whole"), F.col("diagonal"))).alias("first"),
                   F.max(F.when(F.col("whole"), F.col("diagonal"))).alias("last")))
 
     based = F.col("is_phrase") & (F.col("places") > 0)
-    labelled = based | (~F.col("is_phrase") & (F.col("template") >= 0) & (F.col("cover") >= LEAST_COVER))
+    n_found = F.bit_count("found")
+    noticed = ((n_found >= F.col("pairs") - F.floor(F.col("pairs") / PAIRS_PER_MISS))
+               & (F.expr("shiftright(found, pairs - 1)") == 1))
+    labelled = based | (~F.col("is_phrase") & (F.col("template") >= 0) & noticed)
     joined = lambda which: F.concat_ws(",", F.array_sort(F.collect_set(F.when(which, F.col("label")))))
     return spans.groupBy(*document).agg(
         F.coalesce(F.sum(F.when(based, F.col("places"))), F.lit(0)).alias("n_base"),
         F.min(F.when(based, F.col("first"))).cast("bigint").alias("first_word"),
         F.max(F.when(based, F.col("last"))).cast("bigint").alias("last_word"),
         joined(based).alias("base_labels"), joined(labelled).alias("labels"),
-        F.coalesce(F.max(F.when(F.col("template") >= 0, F.col("cover"))), F.lit(0.0)).alias("score")).drop("row")
+        F.coalesce(F.max(F.when(F.col("template") >= 0, n_found / F.col("pairs"))), F.lit(0.0)).alias("score")).drop("row")
