@@ -2,9 +2,10 @@
 
 Two classifiers look at different sides of a document: one at its words, one at
 what is known about the page (source, language, size and layout). Each round,
-both score a pool of documents nobody has judged, and the confident verdicts of
-one become training rows of the other. At last both views are calibrated and
-combined on judged rows that neither has learned from.
+both score all documents that nobody has judged, and a bounded sample of the
+confident verdicts of one, spread over sources, become training rows of the
+other. At last both views are calibrated and combined on judged rows that
+neither has learned from.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from touchline.session import materialize, run_dir
 
 # Words and runs of symbols.
 TOKEN = r"\p{L}+|[^\p{L}\s]{1,8}"
-TEXT_FEATURES = 1 << 14
+TEXT_FEATURES = 1 << 16
 ROUNDS = 2
-# Most judged documents to learn from, and most unjudged ones in the pool.
+# Most judged documents to learn from, and most verdicts that one view passes on in a round.
 MOST_JUDGED = 16_000
-MOST_UNJUDGED = 8_000
+MOST_PASSED_ON = 8_000
+# Sources are dealt to so many groups, each of which gives as many verdicts where it can.
+SOURCE_GROUPS = 32
 # Partitions of the bounded sample: few, as every training step visits all.
 SAMPLE_PARTS = 6
 # A verdict this sure is passed on to the other view.
@@ -71,41 +74,53 @@ def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
         predictionCol=f"{view}_good").fit(rows)
 
 
-def _sample(rows: DataFrame, most: int) -> DataFrame:
-    """About ``most`` rows, or all if there are fewer, chosen by a hash of their doc_id."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+def _draw(salt: str):
+    """A number from 0 to 1 that depends on the doc_id alone."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1_000_000)) / 1_000_000
+
+
+def _with_views(docs: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
+    """The documents of a bounded list (doc_id, good, weight, ...) with their features, in few partitions."""
+    rows = docs.join(F.broadcast(chosen), "doc_id")  # the list is bounded, so documents are not shuffled
+    return materialize(_views(rows, chosen.columns).repartition(SAMPLE_PARTS), run_dir(docs.sparkSession, name))
+
+
+def _passed_on(docs: DataFrame, judged: DataFrame, text: LogisticRegressionModel, page: LogisticRegressionModel) -> DataFrame:
+    """Let both views judge every unjudged document; return the verdicts to pass on, with features and ``view``."""
+    group = F.pmod(F.xxhash64(F.coalesce("source", F.lit(""))), F.lit(SOURCE_GROUPS)).alias("sources")
+    sure = lambda p: F.when(p >= CONFIDENT, 1.0).when(p <= 1 - CONFIDENT, 0.0)
+    scored = page.transform(text.transform(_views(docs.where("doc_id is not null"), ["doc_id", group])))
+    verdicts = scored.select("doc_id", "sources", F.explode(F.create_map(
+        F.lit("text"), sure(vector_to_array("text_p")[1]), F.lit("page"), sure(vector_to_array("page_p")[1]))).alias("view", "good"))
+    verdicts = materialize(verdicts.where("good is not null"), run_dir(docs.sparkSession, "verdicts"))
+    verdicts = verdicts.dropDuplicates(["doc_id", "view"]).join(judged, "doc_id", "left_anti")
+    kinds = ["view", "sources", "good"]
+    shares = verdicts.groupBy(*kinds).agg((MOST_PASSED_ON / (2 * SOURCE_GROUPS) / F.count(F.lit(1))).alias("share"))
+    chosen = verdicts.join(F.broadcast(shares), kinds).where(_draw("passed on") < F.col("share"))
+    return _with_views(docs, chosen.select("doc_id", "good", F.lit(PSEUDO_WEIGHT).alias("weight"), "view"), "passed-on")
 
 
 def train_quality_model(docs: DataFrame, judged: DataFrame) -> QualityModel | None:
-    """Learn from ``judged`` (doc_id, good), of which about MOST_JUDGED rows are used.
+    """Learn from ``judged`` (doc_id, good), of which about MOST_JUDGED rows are used, and from ``docs``.
 
     Rows with nulls teach nothing, and of a doc_id judged twice one verdict
     counts. None if the judged documents are not of both kinds.
     """
-    spark = docs.sparkSession
     judged = judged.where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
-    ids = docs.select("doc_id").where("doc_id is not null").distinct()
-    chosen = _sample(judged.join(ids, "doc_id"), MOST_JUDGED).withColumn("good", F.col("good").cast("double"))
-    pool = _sample(ids.join(judged, "doc_id", "left_anti"), MOST_UNJUDGED).withColumn("good", F.lit(None).cast("double"))
-    # Both samples are bounded, so the documents are read without a shuffle.
-    rows = docs.join(F.broadcast(chosen.union(pool)), "doc_id")
-    rows = _views(rows, ["doc_id", "good"]).withColumn("weight", F.lit(1.0))
-    rows = materialize(rows.repartition(SAMPLE_PARTS), run_dir(spark, "quality"))
+    present = judged.join(docs.select("doc_id"), "doc_id", "left_semi")
+    share = MOST_JUDGED / max(1, present.count())
+    chosen = present.where(_draw("sample") < share).select("doc_id", F.col("good").cast("double"), F.lit(1.0).alias("weight"))
+    known = _with_views(docs, chosen, "judged")
     held = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(5)) == 0
-    known = rows.where(F.col("good").isNotNull())
-    base, last, pool = known.where(~held), known.where(held), rows.where("good is null")
+    base, last = known.where(~held), known.where(held)
     if base.select("good").distinct().count() < 2 or last.select("good").distinct().count() < 2:
         return None
 
-    sure = lambda p: F.when(p >= CONFIDENT, 1.0).when(p <= 1 - CONFIDENT, 0.0)
     text, page = _fit(base, "text"), _fit(base, "page")
     for _ in range(ROUNDS):
-        verdicts = page.transform(text.transform(pool)).withColumns({
-            "by_text": sure(vector_to_array("text_p")[1]), "by_page": sure(vector_to_array("page_p")[1])})
-        taught = lambda by: base.union(verdicts.where(F.col(by).isNotNull()).withColumns(
-            {"good": F.col(by), "weight": F.lit(PSEUDO_WEIGHT)}).select(rows.columns))
-        text, page = _fit(taught("by_page"), "text"), _fit(taught("by_text"), "page")
+        passed_on = _passed_on(docs, judged, text, page)
+        taught = lambda by: base.unionByName(passed_on.where(F.col("view") == by).drop("view"))
+        text, page = _fit(taught("page"), "text"), _fit(taught("text"), "page")
     combined = LogisticRegression(featuresCol="views", labelCol="good", probabilityCol="p", rawPredictionCol="raw",
                                   predictionCol="kept", regParam=0.001).fit(_both(text, page, last))
     return QualityModel(text, page, combined)
