@@ -28,6 +28,7 @@ from touchline.llm.subwords import DoubleArrayTrie, decode_pieces, encode_texts,
 from touchline.llm.text import plain_words, spaced_words
 from touchline.llm.token_counts import count_tokens
 from touchline.llm.url_filters import judge_urls
+from touchline.llm.word_trie import SHORTER
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -237,8 +238,8 @@ def test_language_model_reads_words_in_context(spark):
             p, total = 10 ** model.log_p([words[i]])[0], grams[1].total()
             p = (grams[1][(words[i],)] + len(grams[1]) * p) / (total + len(grams[1]))
             for k in range(2, min(3, i + 1) + 1):
-                mean, context = len(grams[k]) / len(grams[k - 1]), tuple(words[i - k + 1:i])
-                p = (grams[k][(*context, words[i])] + mean * p) / (grams[k - 1][context] + mean)
+                m, context = SHORTER[k], tuple(words[i - k + 1:i])
+                p = (grams[k][(*context, words[i])] + m * p) / (grams[k - 1][context] + m)
             want += math.log10(p)
         assert math.isclose(got[t], want, rel_tol=1e-6)
     assert got[asked[0]] > got[asked[1]] + 1 and math.isfinite(got[asked[-1]])

@@ -1,11 +1,11 @@
 """Language model scores of whole texts.
 
 Spark counts the words of the training texts and their n-grams of up to
-WORD_ORDER words. Two models come from these counts:
+three words. Two models come from these counts:
 
 * word frequencies with add-one smoothing, the base score;
-* an n-gram model of words: the probability of each word after the words before
-  it, interpolated with shorter contexts. Below the single words lies an n-gram
+* an n-gram model of words: the probability of each word after the two words before
+  it, interpolated with shorter contexts and held in tries. Below the single words lies an n-gram
   model of their characters (bytes), which gives unseen words a probability.
 
 All counts are written as files to the shared folder, in ranges of bounded size,
@@ -25,10 +25,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.gram_tables import HASH_BITS, look_up, merged, packed, table, word_grams
 from touchline.llm.mapped import map_arrays, write_arrays
-from touchline.llm.text import MAX_REMEMBERED, WordHashes, spaced_words
+from touchline.llm.text import MAX_REMEMBERED, WordHashes, mixed, spaced_words
 from touchline.llm.trie import ORDER, Trie, build
+from touchline.llm.word_trie import SHORTER, build_words, dealt, file_of, merged, pairs_of, triples
 from touchline.session import materialize, run_dir
 
 # Words in one file of the frequency table, about.
@@ -36,11 +36,9 @@ WORDS_PER_FILE = 2_000_000
 # Characters of text scored at once.
 CHUNK = 1 << 22
 SYMBOLS = 256
-# Most words of an n-gram.
-WORD_ORDER = 3
 # Words of text whose n-grams one file holds, about.
 TEXT_PER_FILE = 2_000_000
-# Words hashed at once in a task, and n-grams of one size counted at once.
+# Words hashed at once in a task, and n-grams counted at once.
 WORDS_AT_ONCE = 1 << 18
 GRAMS_AT_ONCE = 1 << 19
 
@@ -78,11 +76,6 @@ def _keys(symbols: np.ndarray, k: int) -> np.ndarray:
     return key
 
 
-def _word_file(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Which of the 2 ** bits files of the frequency table holds each hash."""
-    return hashes >> np.uint64(1) >> np.uint64(63 - bits)
-
-
 def _places(sizes: list[int]) -> np.ndarray:
     """Each word's place in its text, for texts of these sizes one after another."""
     sizes = np.array(sizes, np.int64)
@@ -90,46 +83,38 @@ def _places(sizes: list[int]) -> np.ndarray:
 
 
 def _word_gram_counts(texts: DataFrame, bits: int) -> DataFrame:
-    """(k, file, grams): packed counts of the n-grams of 2 to WORD_ORDER words, many in a row.
+    """(file, grams): packed counts of the n-grams of three words, many in a row.
 
-    A text begins and ends with the empty word. N-grams are dealt to 2 ** bits
-    files by their hash, so that a common word does not make one file larger.
+    A text begins with the empty word and ends with two, so that these n-grams also
+    hold every pair of words.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, size = {k: [] for k in range(2, WORD_ORDER + 1)}, 0
-        for words, place in hashed(batches):
-            for k, grams in found.items():
-                grams.append(word_grams(words, place, k)[1])
-            size += len(words)
+        waiting, size = [], 0
+        for words in hashed(batches):
+            waiting.append(triples(np.concatenate(words), _places([len(t) for t in words])))
+            size += len(waiting[-1][0])
             if size > GRAMS_AT_ONCE:
-                yield from counted(found)
-                size = 0
-        yield from counted(found)
+                yield counted(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield counted(waiting)
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[list[np.ndarray]]:
         remembered, waiting, size = WordHashes(), [], 0
         for text in chain.from_iterable(batch["text"] for batch in batches):
-            waiting.append(remembered.of([b"", *spaced_words(text), b""]))
+            waiting.append(remembered.of([b"", *spaced_words(text), b"", b""]))
             size += len(waiting[-1])
             if size > WORDS_AT_ONCE:
-                yield np.concatenate(waiting), _places([len(t) for t in waiting])
+                yield waiting
                 waiting, size = [], 0
         if waiting:
-            yield np.concatenate(waiting), _places([len(t) for t in waiting])
+            yield waiting
 
-    def counted(found: dict[int, list[np.ndarray]]) -> Iterator[pd.DataFrame]:
-        for k, waiting in found.items():
-            if not waiting:
-                continue
-            grams = np.concatenate(waiting)
-            waiting.clear()
-            grams, n = np.unique(grams, return_counts=True)
-            cuts = np.searchsorted(grams, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(HASH_BITS - bits))
-            parts = [(f, packed(g, m)) for f, (g, m) in enumerate(zip(np.split(grams, cuts), np.split(n, cuts))) if len(g)]
-            yield pd.DataFrame(parts, columns=["file", "grams"]).assign(k=k)
+    def counted(found: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        return pd.DataFrame(dealt(*map(np.concatenate, zip(*found)), bits), columns=["file", "grams"])
 
-    return texts.select("text").mapInPandas(count, "k int, file int, grams binary")
+    return texts.select("text").mapInPandas(count, "file int, grams binary")
 
 
 def _gram_counts(words: DataFrame) -> DataFrame:
@@ -190,7 +175,7 @@ class LanguageModel:
     first_symbols: list[int]
     new_symbol: float  # probability of each symbol that no training text holds
     gram_bits: int
-    gram_files: dict[tuple[int, int], int]  # distinct n-grams in the file of each (k, number)
+    gram_files: set[int]
     open_files: dict = field(default_factory=dict)
 
     def __getstate__(self):
@@ -199,13 +184,13 @@ class LanguageModel:
     def _arrays(self, name: str):
         if name not in self.open_files:
             arrays = map_arrays(f"{self.folder}/{name}")
-            self.open_files[name] = Trie(arrays) if name.startswith("trie") else arrays
+            self.open_files[name] = Trie(arrays) if name.startswith(("trie", "grams")) else arrays
         return self.open_files[name]
 
     def counts(self, words: list[bytes]) -> np.ndarray:
         """How often each word stands in the training texts."""
         h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        out, file = np.zeros(len(words), np.int64), _word_file(h, self.word_bits)
+        out, file = np.zeros(len(words), np.int64), file_of(h, self.word_bits)
         for f in np.unique(file) if self.kinds else []:
             part, mine = self._arrays(f"words-{f}"), np.flatnonzero(file == f)
             known = part["hash"]
@@ -214,17 +199,22 @@ class LanguageModel:
                 out[mine] = np.where(known[at] == h[mine], part["n"][at], 0)
         return out
 
-    def gram_counts(self, k: int, grams: np.ndarray) -> np.ndarray:
-        """How often each n-gram of ``k`` words stands in the training texts."""
-        order = grams.argsort()
-        grams, n = grams[order], np.zeros(len(grams), np.int64)
-        file = (grams >> np.uint64(HASH_BITS - self.gram_bits)).astype(np.int64)
-        numbers, starts = np.unique(file, return_index=True)
-        for f, start, end in zip(numbers.tolist(), starts, np.append(starts[1:], len(grams))):
-            if (k, f) in self.gram_files:
-                n[start:end] = look_up(self._arrays(f"grams-{k}-{f}"), grams[start:end], self.gram_bits)
-        out = np.empty_like(n)
-        out[order] = n
+    def in_context(self, pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
+        """What the tries hold of n-grams, as natural logarithms: for each, a row of the share of the
+        pair in the probability of its second word, the weight of the shorter context after
+        the pair, and the share of the whole n-gram in the probability of its third word."""
+        deal = mixed(pairs)
+        order = deal.argsort()
+        out = np.tile([-np.inf, 0.0, -np.inf], (len(pairs), 1))
+        grams = np.stack((pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF), thirds), axis=1).astype(np.uint32)
+        numbers, starts = np.unique(file_of(deal[order], self.gram_bits), return_index=True)
+        for f, mine in zip(numbers.tolist(), np.split(order, starts[1:])):
+            if f in self.gram_files:
+                trie = self._arrays(f"grams-{f}")
+                _, pair, whole = trie.path(grams[mine])
+                hit, full = pair >= 0, whole >= 0
+                out[mine[hit], 0], out[mine[hit], 1] = trie.log_p(1, pair[hit]), trie.log_weight(1, pair[hit])
+                out[mine[full], 2] = trie.log_p(2, whole[full])
         return out
 
     def log_p_in_text(self, words: list[bytes], n: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -233,8 +223,8 @@ class LanguageModel:
         ``words`` are the distinct words and ``n`` their counts; ``ids`` are the
         texts' words as indexes of these, and ``place`` is each one's place in its
         text. Every context c is interpolated with the one shorter by a word:
-        p(w | c) = (n(c w) + m p(w | shorter c)) / (n(c) + m), where m is the mean
-        number of different words after a context of that length.
+        p(w | c) = (n(c w) + m p(w | shorter c)) / (n(c) + m), where m is the
+        number in SHORTER for n-grams of that length.
         """
         spelled = self.log_p(words) * np.log(10)
         if not self.tokens:
@@ -242,17 +232,13 @@ class LanguageModel:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[ids]
         with np.errstate(divide="ignore"):  # the logarithm of no occurrence is -inf
             log_p = (np.logaddexp(np.log(n), np.log(self.kinds) + spelled) - np.log(self.tokens + self.kinds))[ids]
-            before, contexts = n[ids], self.kinds
-            for k in range(2, WORD_ORDER + 1):
-                kinds = sum(m for (size, _), m in self.gram_files.items() if size == k)
-                if not kinds:
-                    break
-                ends, grams = word_grams(hashes, place, k)
-                found, mean = np.zeros(len(ids), np.int64), kinds / contexts
-                found[ends] = self.gram_counts(k, grams)
-                log_p[ends] = (np.logaddexp(np.log(found[ends]), np.log(mean) + log_p[ends])
-                               - np.log(before[ends - 1] + mean))
-                before, contexts = found, kinds
+        second = np.flatnonzero(place >= 1)
+        held = self.in_context(pairs_of(hashes)[second - 1], np.append(hashes[1:], np.uint64(0))[second] >> np.uint64(32))
+        shorter = np.log(SHORTER[2] / (n[ids[second - 1]] + SHORTER[2]))
+        log_p[second] = np.logaddexp(held[:, 0], shorter + log_p[second])
+        follow = np.flatnonzero(place[second] < np.append(place[1:], 0)[second])  # a third word stands in the same text
+        third = second[follow] + 1
+        log_p[third] = np.logaddexp(held[follow, 2], held[follow, 1] + log_p[third])
         return log_p / np.log(10)
 
     def log_p(self, words: list[bytes]) -> np.ndarray:
@@ -308,7 +294,7 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             h = np.fromiter(map(xxhash.xxh3_64_intdigest, b["word"]), np.uint64, len(b))
-            yield pd.DataFrame({"file": _word_file(h, bits).astype(np.int64), "hash": h.view(np.int64), "n": b["n"]})
+            yield pd.DataFrame({"file": file_of(h, bits).astype(np.int64), "hash": h.view(np.int64), "n": b["n"]})
 
     def write_trie(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         levels = []
@@ -321,14 +307,20 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
     gram_bits = (tokens // TEXT_PER_FILE).bit_length()
 
     def write_grams(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        grams, n = merged(part["grams"].tolist())
-        write_arrays(f"{folder}/grams-{key[0]}-{key[1]}", table(grams, n, gram_bits))
-        return pd.DataFrame({"k": [key[0]], "file": [key[1]], "kinds": [len(grams)]})
+        def count_of(symbols: np.ndarray) -> np.ndarray:
+            first, out = symbols.astype(np.uint64) << np.uint64(32), np.zeros(len(symbols), np.int64)
+            numbers, starts = np.unique(file_of(first, bits), return_index=True)
+            for f, mine in zip(numbers.tolist(), np.split(np.arange(len(first)), starts[1:])):
+                known = map_arrays(f"{folder}/words-{f}")
+                out[mine] = known["n"][np.searchsorted(known["hash"], first[mine])]
+            return out
+
+        write_arrays(f"{folder}/grams-{key[0]}", build_words(*merged(part["grams"].tolist()), count_of))
+        return pd.DataFrame({"file": [key[0]]})
 
-    gram_files = (_word_gram_counts(texts, gram_bits).groupBy("k", "file")
-                  .applyInPandas(write_grams, "k int, file int, kinds bigint").collect())
     (words.mapInPandas(hashed, "file bigint, hash bigint, n bigint")
      .groupBy("file").applyInPandas(write_words, "file bigint").count())
+    gram_files = (_word_gram_counts(texts, gram_bits).groupBy("file").applyInPandas(write_grams, "file int").collect())
     counted = materialize(_gram_counts(words), run_dir(spark, "grams"))
     symbols, total = counted.where("k = 1").agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     grams = _smoothed(counted)
@@ -336,7 +328,7 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
     written = (grams.select("*", first).groupBy("first").applyInPandas(write_trie, "file bigint").collect())
     new_symbol = max(1, symbols) / (total + max(1, symbols)) / SYMBOLS
     return LanguageModel(folder, int(tokens), int(kinds), bits, sorted(r[0] for r in written), new_symbol,
-                         gram_bits, {(r.k, r.file): r.kinds for r in gram_files})
+                         gram_bits, {r.file for r in gram_files})
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,9 +1,8 @@
 """A compact n-gram trie: Elias-Fano pointers and quantised probabilities.
 
-Level k holds the k-grams in order. A node keeps its last symbol (one byte), the
-quantised log probability of that symbol after the symbols before it, and the
-quantised weight with which shorter contexts count after the node's own symbols.
-The children of a node are a stretch of the next level; the stretches' starts
+Level k holds the k-grams in order. A node keeps its last symbol, the quantised
+log probability of that symbol after the symbols before it, and the quantised
+weight with which shorter contexts count after the node's own symbols. The children of a node are a stretch of the next level; the stretches' starts
 only grow, so they are stored as an Elias-Fano sequence.
 """
 
@@ -13,6 +12,8 @@ import numpy as np
 
 ORDER = 5
 CODES = 256
+# Where the i-th set bit of each byte stands, from its highest bit.
+_ONE_AT = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1), axis=1, kind="stable")
 
 
 def elias_fano(values: np.ndarray) -> dict[str, np.ndarray]:
@@ -30,18 +31,34 @@ def value_at(seq: dict[str, np.ndarray], i: np.ndarray) -> np.ndarray:
     """The i-th values of an Elias-Fano sequence."""
     bits, ones = int(seq["bits"][0]), seq["ones"]
     word = np.searchsorted(ones, i, "right") - 1
-    block = np.unpackbits(seq["high"].reshape(-1, 8)[word], axis=1)
-    inside = (np.cumsum(block, axis=1, dtype=np.uint8) > (i - ones[word])[:, None]).argmax(axis=1)
-    high = word * 64 + inside - i
+    block, rows, rank = seq["high"].reshape(-1, 8)[word], np.arange(len(i)), i - ones[word]
+    upto = np.cumsum(np.bitwise_count(block), axis=1, dtype=np.uint8)
+    byte = (upto > rank[:, None]).argmax(axis=1)
+    hit = block[rows, byte]
+    high = word * 64 + byte * 8 + _ONE_AT[hit, rank - upto[rows, byte] + np.bitwise_count(hit)] - i
     return high << bits | seq["low"][i] if bits else high
 
 
 def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(code of each value, value of each code), with as many values near each code."""
-    book = np.unique(np.quantile(values, np.linspace(0, 1, CODES)).astype(np.float32))
+    """(code of each value, value of each code): the values themselves if they are few, else as many near each code."""
+    book = np.unique(values.astype(np.float32))
+    if len(book) > CODES:
+        book = np.unique(np.quantile(values, np.linspace(0, 1, CODES)).astype(np.float32))
     return np.searchsorted((book[1:] + book[:-1]) / 2, values).astype(np.uint8), book
 
 
+def pack_level(k: int, symbols: np.ndarray, log_p: np.ndarray | None = None, log_weight: np.ndarray | None = None,
+               starts: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Arrays of level ``k``; ``starts`` says where each node's successors begin, and last where they end."""
+    out = {f"{k}.symbol": symbols}
+    for name, values in (("p", log_p), ("w", log_weight)):
+        if values is not None:
+            out[f"{k}.{name}"], out[f"{k}.{name}_book"] = quantised(values)
+    if starts is not None:
+        out |= {f"{k}.start.{name}": a for name, a in elias_fano(starts).items()}
+    return out
+
+
 def build(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
     """Arrays of a trie from each level's (keys in order, log probabilities, log back-off weights).
 
@@ -49,12 +66,9 @@ def build(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> dict[str,
     """
     out = {}
     for k, (keys, log_p, log_weight) in enumerate(levels):
-        out[f"{k}.symbol"] = (keys & 255).astype(np.uint8)
-        out[f"{k}.p"], out[f"{k}.p_book"] = quantised(log_p)
-        if k + 1 < len(levels):
-            out[f"{k}.w"], out[f"{k}.w_book"] = quantised(log_weight)
-            starts = np.searchsorted(levels[k + 1][0] >> 8, np.append(keys, keys[-1] + 1))
-            out |= {f"{k}.start.{name}": a for name, a in elias_fano(starts).items()}
+        inner = k + 1 < len(levels)
+        starts = np.searchsorted(levels[k + 1][0] >> 8, np.append(keys, keys[-1] + 1)) if inner else None
+        out |= pack_level(k, (keys & 255).astype(np.uint8), log_p, log_weight if inner else None, starts)
     return out
 
 
@@ -70,27 +84,32 @@ class Trie:
         symbols = self.arrays[f"{k + 1}.symbol"]
         low, end = value_at(self.starts[k], node), value_at(self.starts[k], node + 1)
         high = end.copy()
-        while (low < high).any():
-            middle = (low + high) // 2
-            less = (low < high) & (symbols[np.minimum(middle, len(symbols) - 1)] < symbol)
-            high = np.where((low < high) & ~less, middle, high)
-            low = np.where(less, middle + 1, low)
+        open_ = np.flatnonzero(low < high)
+        while len(open_):
+            middle = (low[open_] + high[open_]) >> 1
+            less = symbols[middle] < symbol[open_]
+            low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
+            open_ = open_[low[open_] < high[open_]]
         at = np.minimum(low, len(symbols) - 1)
         return np.where((low < end) & (symbols[at] == symbol), at, -1)
 
-    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Nodes of n-grams (rows of symbols) and of the same without their last symbol; -1 if unknown."""
-        k = grams.shape[1]
+    def path(self, grams: np.ndarray) -> list[np.ndarray]:
+        """Nodes of the first symbol, the first two and so on of n-grams (rows of symbols); -1 if unknown."""
         roots = self.arrays["0.symbol"]
         at = np.minimum(np.searchsorted(roots, grams[:, 0]), len(roots) - 1)
-        node = np.where(roots[at] == grams[:, 0], at, -1)
-        before = np.full(len(grams), -1)
-        for level in range(k - 1):
-            before, known = node, np.flatnonzero(node >= 0)
+        nodes = [np.where(roots[at] == grams[:, 0], at, -1)]
+        for level in range(grams.shape[1] - 1):
+            known = np.flatnonzero(nodes[-1] >= 0)
             node = np.full(len(grams), -1)
             if len(known):
-                node[known] = self.child(level, before[known], grams[known, level + 1])
-        return node, before
+                node[known] = self.child(level, nodes[-1][known], grams[known, level + 1])
+            nodes.append(node)
+        return nodes
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Nodes of n-grams and of the same without their last symbol; -1 if unknown."""
+        nodes = self.path(grams)
+        return nodes[-1], nodes[-2] if len(nodes) > 1 else np.full(len(grams), -1)
 
     def log_p(self, k: int, node: np.ndarray) -> np.ndarray:
         return self.arrays[f"{k}.p_book"][self.arrays[f"{k}.p"][node]]
