@@ -203,18 +203,26 @@ class LanguageModel:
         """What the tries hold of n-grams, as natural logarithms: for each, a row of the share of the
         pair in the probability of its second word, the weight of the shorter context after
         the pair, and the share of the whole n-gram in the probability of its third word."""
-        deal = mixed(pairs)
-        order = deal.argsort()
+        order = pairs.argsort()
+        file = file_of(mixed(pairs[order]), self.gram_bits).astype(np.min_scalar_type((1 << self.gram_bits) - 1))
+        by_file = file.argsort(kind="stable")  # and by pair within a file, so that nodes are met in order
+        order, file = order[by_file], file[by_file]
+        own = pairs[order]
+        first = np.flatnonzero(np.append(True, own[1:] != own[:-1])[:len(own)])  # of each distinct pair
+        ends = np.append(first[1:], len(own))
         out = np.tile([-np.inf, 0.0, -np.inf], (len(pairs), 1))
-        grams = np.stack((pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF), thirds), axis=1).astype(np.uint32)
-        numbers, starts = np.unique(file_of(deal[order], self.gram_bits), return_index=True)
-        for f, mine in zip(numbers.tolist(), np.split(order, starts[1:])):
-            if f in self.gram_files:
-                trie = self._arrays(f"grams-{f}")
-                _, pair, whole = trie.path(grams[mine])
-                hit, full = pair >= 0, whole >= 0
-                out[mine[hit], 0], out[mine[hit], 1] = trie.log_p(1, pair[hit]), trie.log_weight(1, pair[hit])
-                out[mine[full], 2] = trie.log_p(2, whole[full])
+        numbers, starts = np.unique(file[first], return_index=True)
+        for f, start, end in zip(numbers.tolist(), starts, np.append(starts[1:], len(first))):
+            if f not in self.gram_files:
+                continue
+            trie, asked = self._arrays(f"grams-{f}"), own[first[start:end]]
+            node = trie.path(np.stack((asked >> np.uint64(32), asked & np.uint64(0xFFFFFFFF)), axis=1).astype(np.uint32))[1]
+            node, mine = np.repeat(node, ends[start:end] - first[start:end]), order[first[start]:ends[end - 1]]
+            node, mine = node[node >= 0], mine[node >= 0]
+            if len(node):
+                out[mine, 0], out[mine, 1] = trie.log_p(1, node), trie.log_weight(1, node)
+                whole = trie.child(1, node, thirds[mine].astype(np.uint32))
+                out[mine[whole >= 0], 2] = trie.log_p(2, whole[whole >= 0])
         return out
 
     def log_p_in_text(self, words: list[bytes], n: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarray:

@@ -30,7 +30,7 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
     """The arrays of a file: mapped where the shared folder is mounted, else read."""
     system, path = fs.FileSystem.from_uri(uri)
     if isinstance(system, fs.LocalFileSystem):
-        data = np.memmap(path, np.uint8, "r")
+        data = np.asarray(np.memmap(path, np.uint8, "r"))
     else:
         with system.open_input_file(path) as f:
             data = np.frombuffer(f.read(), np.uint8)
