@@ -7,13 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from touchline import jobs
-from touchline.plans.publish import publish, read_published
+from touchline.plans.publish import _Folder, finish_publishing, publish
 from touchline.session import run_dir
 
 KEY = ["file_id", "line_no"]
 
 
-def test_newest_complete_version_is_read(spark):
+def test_a_run_replaces_all_tables_or_none(spark):
     out = run_dir(spark, "publish-test")
     publish(spark, {"a": spark.range(3), "b": spark.range(0)}, out)
     listed = publish(spark, {"a": spark.range(5), "b": spark.range(0)}, out).collect()
@@ -21,8 +21,28 @@ def test_newest_complete_version_is_read(spark):
     fails = spark.range(2).select(F.raise_error(F.lit("made up for the test")).alias("id"))
     with pytest.raises(PySparkException):
         publish(spark, {"a": spark.range(9), "b": fails}, out)
-    assert read_published(spark, out, "a").count() == 5
-    assert read_published(spark, out, "b").count() == 0
+    finish_publishing(spark, out)
+    assert spark.read.parquet(f"{out}/a").count() == 5
+    assert spark.read.parquet(f"{out}/b").count() == 0
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_a_stopped_replacement_is_finished(spark, monkeypatch, moves):
+    out, move, done = run_dir(spark, "publish-test"), _Folder.move, []
+    publish(spark, {"a": spark.range(3), "b": spark.range(3)}, out)
+
+    def stops(folder, source, target):
+        if len(done) == moves:
+            raise KeyboardInterrupt
+        done.append(target)
+        move(folder, source, target)
+
+    monkeypatch.setattr(_Folder, "move", stops)
+    with pytest.raises(KeyboardInterrupt):
+        publish(spark, {"a": spark.range(5), "b": spark.range(5)}, out)
+    monkeypatch.undo()
+    finish_publishing(spark, out)
+    assert [spark.read.parquet(f"{out}/{name}").count() for name in "ab"] == [5, 5]
 
 
 def test_published_outputs(spark, tiny_dir):
@@ -30,7 +50,7 @@ def test_published_outputs(spark, tiny_dir):
     listed = {r.name: r for r in jobs.publish_outputs(spark, tiny_dir, out).collect()}
     assert listed["processed_historical_data"].n_rows == listed["engineered_features"].n_rows > 0
     assert listed["scaling_stats"].n_rows == 31
-    skipped = read_published(spark, out, "skipped_files")
+    skipped = spark.read.parquet(f"{out}/skipped_files")
     assert skipped.count() == jobs.validate_sources(spark, tiny_dir).where("status <> 'ok'").count()
 
 

@@ -170,8 +170,8 @@ def publish_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Publish the processed and feature tables with their reports in ``out_dir``
     (default: ``published`` in the shared folder) and list them.
 
-    Readers find them with :func:`touchline.plans.publish.read_published`. A run
-    replaces the earlier one as a whole; one that fails leaves it as it is.
+    Each table is a Parquet folder of its name. A run replaces the earlier one as a
+    whole; one that fails leaves it as it is.
     """
     features, work = _engineered(spark, data_dir, "publish_outputs")
     tables = {
