@@ -14,7 +14,7 @@ ODD = ["validate_sources", "typed_match_scan", "typed_player_scan", "typed_fixtu
        "quarantine_bad_lines", "process_matches", "rolling_features", "rolling_form_prior",
        "head_to_head_asof", "season_stats_asof", "engineer_features", "team_name_variants",
        "latest_fixture_schedule", "current_team_form", "sort_by_date", "point_in_time_features",
-       "reconcile_match_files", "result_corrections"]
+       "reconcile_match_files", "result_corrections", "league_tables", "scaling_stats_by_year"]
 
 
 @pytest.mark.parametrize("name", ALL)

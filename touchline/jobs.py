@@ -21,6 +21,7 @@ from touchline.operators.scaling import (
     feature_positions,
     scaling_stats as feature_scaling_stats,
 )
+from touchline.operators.standings import league_tables as tables_of
 from touchline.operators.summaries import (
     H2H_COLUMNS,
     head_to_head_asof as h2h_asof,
@@ -43,6 +44,7 @@ from touchline.plans.publish import publish
 from touchline.session import materialize, run_dir, shared_dir
 from touchline.sources import catalog
 from touchline.sources.csv import read_csv_text, write_csv
+from touchline.streaming.upsert import latest_versions
 
 KEY = ["file_id", "line_no"]
 
@@ -166,6 +168,12 @@ def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.result_corrections(f.match_lines, f.season_files)
 
 
+def league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final table of every division and season, from the newest version of its results."""
+    f = _feeds(spark, data_dir)
+    return tables_of(latest_versions(f.season_files, f.match_lines))
+
+
 def publish_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the processed and feature tables with their reports in ``out_dir``
     (default: ``published`` in the shared folder) and list them.
@@ -327,6 +335,13 @@ def scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scaling_stats")
 
 
+def scaling_stats_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature's scaling statistics settle as years are added, from stored yearly moments."""
+    out = run_dir(spark, "yearly_moments")
+    feat.store_yearly_moments(feat.unscaled_features(_matches(spark, data_dir)), out)
+    return feat.yearly_scaling_stats(spark, out)
+
+
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, 31 scaled features in model order, and Target."""
     return mdl.training_set(engineer_features(spark, data_dir))

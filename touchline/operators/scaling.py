@@ -7,7 +7,7 @@ as literals, so scoring new rows needs no join and no second pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -63,6 +63,32 @@ def scaling_stats(df: DataFrame, features: list[str]) -> DataFrame:
     return row.select(F.inline(entries))
 
 
+def moments(df: DataFrame, features: list[str], by: str) -> DataFrame:
+    """Per value of ``by`` and feature: n_rows, mean, squares (summed squared distances
+    from the mean), min and max, from which :func:`settling_stats` needs no rows again."""
+    x = [F.col(f"`{f}`").cast("double") for f in features]
+    groups = df.groupBy(by).agg(F.count(F.lit(1)).alias("n_rows"), *[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(f).alias("feature"), F.avg(v).alias("mean"),
+                 (F.var_pop(v) * F.count(v)).alias("squares"), F.min(v).alias("min"), F.max(v).alias("max")).alias(f"f{i}")
+        for i, (f, v) in enumerate(zip(features, x))])
+    return groups.select(by, "n_rows", F.inline(F.array(*[f"f{i}" for i in range(len(features))])))
+
+
+def settling_stats(stored: DataFrame, by: str) -> DataFrame:
+    """Statistics of each feature over all rows up to each value of ``by`` (nulls last), from stored moments."""
+    feature = Window.partitionBy("position", "feature")
+    so_far = feature.orderBy(F.col(by).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n, off = F.sum("n_rows").over(so_far), F.col("mean") - F.col("centre")
+    merged = (stored.withColumn("centre", F.avg("mean").over(feature))  # keeps the squares small
+              .select(by, "position", "feature", n.alias("n_rows"), "centre",
+                      (F.sum(F.col("n_rows") * off).over(so_far) / n).alias("shift"),
+                      F.sum(F.col("squares") + F.col("n_rows") * off * off).over(so_far).alias("squares"),
+                      F.min("min").over(so_far).alias("min"), F.max("max").over(so_far).alias("max")))
+    variance = F.greatest(F.col("squares") / F.col("n_rows") - F.col("shift") * F.col("shift"), F.lit(0.0))
+    return merged.select(by, "position", "feature", "n_rows", (F.col("centre") + F.col("shift")).alias("mean"),
+                         F.when(F.col("min") == F.col("max"), 0.0).otherwise(F.sqrt(variance)).alias("std"), "min", "max")
+
+
 def stats_to_dict(stats: DataFrame) -> dict[str, tuple[float, float, float, float]]:
     """Bring the per-feature statistics (four numbers per feature) to the driver."""
     return {r["feature"]: (r["mean"], r["std"], r["min"], r["max"]) for r in stats.collect()}

@@ -509,6 +509,35 @@ FROM new_lines n FULL JOIN old_lines o ON n.newer = o.newer AND n.line_no = o.li
 WHERE o.newer IS NULL OR n.newer IS NULL OR n.FTHG IS DISTINCT FROM o.FTHG OR n.FTAG IS DISTINCT FROM o.FTAG"""
 
 
+LEAGUE_TABLES = _with(FILE_STATUS, TYPED) + f"""
+, newest AS (
+  SELECT file_id, division, season FROM file_status WHERE kind = 'matches' AND status = 'ok'
+  QUALIFY row_number() OVER (PARTITION BY division, season ORDER BY delivered_at DESC, file_id DESC) = 1
+), played AS (
+  SELECT n.division, n.season, {_name("HomeTeam")} AS home, {_name("AwayTeam")} AS away, FTHG, FTAG
+  FROM typed_q q JOIN newest n ON q.file_id = n.file_id WHERE reason IS NULL
+), sides AS (
+  SELECT division, season, home AS team, away AS opponent, FTHG AS own, FTAG AS other FROM played
+  UNION ALL SELECT division, season, away, home, FTAG, FTHG FROM played
+), clubs AS (
+  SELECT division, season, team, count(*) AS played, count(*) FILTER (own > other) AS won,
+    count(*) FILTER (own = other) AS drawn, count(*) FILTER (own < other) AS lost,
+    CAST(sum(own) AS BIGINT) AS goals_for, CAST(sum(other) AS BIGINT) AS goals_against
+  FROM sides WHERE own IS NOT NULL AND other IS NOT NULL AND team <> opponent GROUP BY ALL)
+SELECT division, season, team,
+  rank() OVER (PARTITION BY division, season
+    ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC, goals_for DESC) AS position,
+  played, won, drawn, lost, goals_for, goals_against, 3 * won + drawn AS points
+FROM clubs"""
+
+SCALING_STATS_BY_YEAR = FEATURE_BASE + """
+, dated AS (SELECT *, year(Date) AS y FROM filled), years AS (SELECT DISTINCT y AS upto FROM dated)
+""" + "\nUNION ALL\n".join(
+    f"SELECT upto AS year, {i + 1} AS position, '{c}' AS feature, count(*) AS n_rows, avg({c}) AS mean, "
+    f"stddev_pop({c}) AS std, min({c}) AS min, max({c}) AS max "
+    "FROM years JOIN dated ON upto IS NULL OR y <= upto GROUP BY upto" for i, c in enumerate(FEATURES))
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> check SQL."""
     return {
@@ -552,4 +581,6 @@ def oracle_queries() -> dict[str, str]:
         "point_in_time_features": POINT_IN_TIME_FEATURES,
         "reconcile_match_files": RECONCILE_MATCH_FILES,
         "result_corrections": RESULT_CORRECTIONS,
+        "league_tables": LEAGUE_TABLES,
+        "scaling_stats_by_year": SCALING_STATS_BY_YEAR,
     }

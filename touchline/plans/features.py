@@ -11,7 +11,7 @@ Two modes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.asof import asof_before
@@ -23,7 +23,9 @@ from touchline.operators.scaling import (
     SEASON_FEATURES,
     apply_scaling,
     fill_numeric,
+    moments,
     scaling_stats,
+    settling_stats,
     stats_to_dict,
 )
 from touchline.operators.summaries import (
@@ -183,3 +185,19 @@ __all__ = [
     "add_rolling", "venue_state", "unscaled_features", "filled", "scale_table",
     "engineer_features", "history_states", "attach_history", "point_in_time_unscaled",
 ]
+
+
+def store_yearly_moments(table: DataFrame, path: str) -> None:
+    """Write the moments of every model feature per calendar year of ``table``'s Date.
+
+    Only the years in ``table`` are written, so a new year is added to a folder of
+    earlier ones without their rows.
+    """
+    (moments(filled(table).withColumn("year", F.year("Date")), MODEL_FEATURES, "year")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path))
+
+
+def yearly_scaling_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Scaling statistics over all years up to each one, from the moments stored at ``path``."""
+    stored = spark.read.parquet(path).withColumn("year", F.col("year").cast("int"))
+    return settling_stats(stored, "year")
