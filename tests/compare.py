@@ -62,3 +62,22 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, tol: float = 1e-9) -> Non
                     assert abs(x - y) <= tol * max(1.0, abs(x), abs(y)), f"{c}: {x} vs {y} in {ra}"
             else:
                 assert x == y, f"{c}: {x!r} vs {y!r} in {ra}"
+
+
+def rows_moved(df, column: str) -> int:
+    """Rows with ``column`` that shuffles write while ``df`` is computed as first planned."""
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df.collect()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+    def walk(node) -> int:
+        below = sum(walk(node.children().apply(i)) for i in range(node.children().size()))
+        if node.getClass().getSimpleName() == "ShuffleExchangeExec" and f"{column}#" in node.output().mkString(" "):
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    return walk(df._jdf.queryExecution().executedPlan())
