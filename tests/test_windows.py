@@ -7,6 +7,7 @@ import random
 import pandas as pd
 import pytest
 
+from tests.compare import rows_moved
 from touchline.operators.ema import add_ema
 from touchline.operators.windows import add_rolling_means
 
@@ -53,6 +54,11 @@ def test_rolling_matches_plain_window(spark, bucket_rows):
                 assert g == pytest.approx(w)
 
 
+def test_rolling_moves_rows_once(spark):
+    df = _history(spark)
+    assert rows_moved(add_rolling_means(df, "team", [("m3", "x", 3)]), "x") == df.count()
+
+
 @pytest.mark.parametrize("bucket_rows", [5, 500_000])
 def test_ema_matches_recurrence(spark, bucket_rows):
     df = _history(spark, n=200).fillna(0, subset=["x"])
