@@ -6,9 +6,10 @@ import uuid
 
 import pytest
 
+from tests.compare import rows_moved
 from touchline.plans.process import process_csv_folders
 from touchline.session import run_dir, shared_dir
-from touchline.sources.csv import read_csv_folder, read_csv_text, write_csv
+from touchline.sources.csv import read_csv_folder, read_csv_text, row_differences, write_csv
 
 
 def test_round_trip_keeps_awkward_text(spark):
@@ -50,3 +51,14 @@ def test_folders_become_the_processed_table(spark, tmp_path):
     assert [r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["bad_goals"]
     with pytest.raises(ValueError, match="no valid season file"):
         process_csv_folders(spark, str(tmp_path / "squads"), str(tmp_path / "squads"), out)
+
+
+def test_row_differences_count_rows_and_move_only_hashes(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "note string, more string")
+
+    a, b = ("a", None), (None, "a")
+    assert row_differences(table(a, b, b), table(b, a, b)).isEmpty()
+    assert [r["n"] for r in row_differences(table(a, b, b), table(a, b)).collect()] == [1]
+    assert sorted(r["n"] for r in row_differences(table(a), table(b)).collect()) == [-1, 1]
+    assert rows_moved(row_differences(table(a, b), table(a)), "note") == 0
