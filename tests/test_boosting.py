@@ -85,3 +85,25 @@ def test_hash_cuts_count_exactly(spark):
     cuts = hash_cuts(rows, {0: [0, 1, 3, 6, 8], 1: [5]})
     assert [sum(v <= c for v in values) for c in cuts[0]] == [0, 1, 3, 6, 8]
     assert [sum(v <= c for v in values) for c in cuts[1]] == [5]
+
+
+def test_scoring_asks_each_distinct_question_once(monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_AT_ONCE", 70)
+    monkeypatch.setattr(boosting, "TREES_AT_ONCE", 8)
+    rng = np.random.default_rng(1)
+    feature, cut, leaf = rng.integers(0, 3, (20, 7)), rng.integers(0, 4, (20, 7)).astype(float), rng.random((20, 8))
+    cut[3] = np.inf
+    x = rng.integers(0, 5, (150, 3)).astype(float)
+    trees = boosting.Trees(feature, cut, leaf)
+    expected = []
+    for row in x:
+        total = 0.0
+        for t in range(20):
+            at = 0
+            while at < 7:
+                at = 2 * at + 1 + int(row[feature[t, at]] > cut[t, at])
+            total += leaf[t, at - 7]
+        expected.append(total)
+    assert trees.margins(x).tolist() == expected
+    assert len(trees.margins(x[:0])) == 0
+    assert all(len(asked) <= 3 * 5 for asked, _, _ in trees.questions)
