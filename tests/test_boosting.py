@@ -107,3 +107,9 @@ def test_scoring_asks_each_distinct_question_once(monkeypatch):
     assert trees.margins(x).tolist() == expected
     assert len(trees.margins(x[:0])) == 0
     assert all(len(asked) <= 3 * 5 for asked, _, _ in trees.questions)
+
+
+def test_binned_values_take_a_byte():
+    codes, cuts = boosting._binned(np.arange(1000.0)[:, None])
+    assert codes.dtype == np.uint8 and codes.max() == boosting.BINS - 1
+    assert (np.searchsorted(cuts[0], np.arange(1000.0)) == codes[0]).all()
