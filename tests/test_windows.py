@@ -6,10 +6,14 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows_moved
+from touchline.operators.asof import sums_before
 from touchline.operators.ema import add_ema
+from touchline.operators.summaries import head_to_head_before
 from touchline.operators.windows import add_rolling_means
+from touchline.plans.features import add_rolling
 
 
 def _history(spark, n=400, seed=7):
@@ -54,6 +58,46 @@ def test_rolling_matches_plain_window(spark, bucket_rows):
                 assert g == pytest.approx(w)
 
 
+@pytest.mark.parametrize("bucket_rows", [11, 37, 500_000])
+def test_rolling_over_earlier_days(spark, bucket_rows):
+    df = _history(spark)
+    got = add_rolling_means(df, "team", [("m3", "x", 3), ("m10", "x", 10)], bucket_rows, earlier_days=True).toPandas()
+    rows = df.collect()
+    assert len(got) == len(rows)
+    want = {}
+    for r in rows:
+        before = sorted((o.Date, o.file_id, o.line_no, o.x) for o in rows
+                        if o.team == r.team and None not in (r.team, r.Date, o.Date) and o.Date < r.Date)
+        for n in (3, 10):
+            xs = [x for *_, x in before[-n:]]
+            want[r.file_id, r.line_no, n] = sum(xs) / n if len(xs) == n and None not in xs else None
+    for r in got.itertuples():
+        for n, value in ((3, r.m3), (10, r.m10)):
+            w = want[r.file_id, r.line_no, n]
+            assert pd.isna(value) if w is None else value == pytest.approx(w)
+
+
+@pytest.mark.parametrize("most", [20, 500_000])
+def test_sums_before_each_date(spark, most):
+    df = _history(spark)
+    summed = sums_before(df, ["team", "file_id"], "Date", {"n": F.lit(1), "total": F.col("x")}, most=most)
+    rows = df.collect()
+    got = {(r.file_id, r.line_no): (r.n, r.total) for r in summed.collect()}
+    assert len(got) == len(rows)
+    for r in rows:
+        before = [o.x for o in rows if (o.team, o.file_id) == (r.team, r.file_id)
+                  and None not in (r.team, r.Date, o.Date) and o.Date < r.Date]
+        xs = [x for x in before if x is not None]
+        assert got[r.file_id, r.line_no] == (len(before) or None, sum(xs) if xs else None)
+
+
+def test_features_before_each_match_move_it_once_a_key(spark):
+    df = _history(spark).selectExpr("file_id", "line_no", "Date", "team AS HomeTeam", "string(line_no % 3) AS AwayTeam",
+                                    "x AS FTHG", "1 AS FTAG", "0 AS HomeTeamWin", "1 AS AwayTeamWin", "0 AS Draw")
+    assert rows_moved(head_to_head_before(df), "FTHG") == df.count()
+    assert rows_moved(add_rolling(df, earlier_days=True), "FTHG") == 2 * df.count()
+
+
 def test_rolling_moves_rows_once(spark):
     df = _history(spark)
     assert rows_moved(add_rolling_means(df, "team", [("m3", "x", 3)]), "x") == df.count()
