@@ -125,3 +125,19 @@ def test_ema_matches_recurrence(spark, bucket_rows):
                 assert pd.isna(g)
             else:
                 assert g == pytest.approx(w, rel=1e-12)
+
+
+def test_ema_moves_rows_once(spark):
+    df = _history(spark).fillna(0, subset=["x"])
+    assert rows_moved(add_ema(df, "team", "x", "ema"), "x") == df.count()
+
+
+def test_ema_goes_on_from_batch_to_batch(spark):
+    df = _history(spark).fillna(0, subset=["x"]).where("team is not null")
+    whole = {tuple(r[:2]): r.ema_10 for r in add_ema(df, "team", "x", "ema").collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        parts = {tuple(r[:2]): r.ema_10 for r in add_ema(df, "team", "x", "ema").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert parts == pytest.approx(whole, rel=1e-12)

@@ -2,97 +2,85 @@
 
 EMA_t = sum_k r^k x_{t-k} / sum_k r^k with r = 1 - 2 / (span + 1), over every
 earlier row of the club at that venue. The numerator obeys y_t = x_t + r y_{t-1},
-a recurrence no window aggregate expresses exactly, and the denominator is
-(1 - r^(p+1)) / (1 - r) for a row at history position p.
-
-Skew-safe and exact: rows get history positions and buckets as in
-:mod:`touchline.operators.windows`; each (club, bucket) runs the recurrence
-from zero in an Arrow-batched pandas function; a second pandas pass over the
-small per-bucket summary table carries each bucket's end value into the next;
-the carried value, decayed by distance, is added back.
+a recurrence no window aggregate expresses exactly.
+
+Skew-safe and exact: rows are dealt into buckets as in :mod:`touchline.operators.windows`,
+with all earlier rows whose weight a double can tell from zero as context. Each task
+runs the recurrence over its sorted rows in Arrow batches, many clubs at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import count
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.windows import DEFAULT_BUCKET_ROWS, with_history_position
+from touchline.operators.windows import DEFAULT_BUCKET_ROWS, deal_histories
 
 SPANS = (3, 5, 10)
 
 
-def _ratios(spans):
-    return [1.0 - 2.0 / (s + 1.0) for s in spans]
-
-
-def _local_pass(spans):
-    rs = _ratios(spans)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos")
-        x = pdf["_x"].to_numpy(dtype="float64")
-        out = {}
-        for s, r in zip(spans, rs):
-            weights = (1 - r ** np.arange(1, len(x) + 1)) / (1 - r)
-            out[f"_loc{s}"] = pd.Series(x).ewm(alpha=1 - r).mean().to_numpy() * weights
-        return pdf[["file_id", "line_no", "_tk", "_tn", "_b", "_pos"]].assign(**out)
-
-    return run
-
-
-def _carry_pass(spans):
-    rs = _ratios(spans)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_b")
-        out = {}
-        for s, r in zip(spans, rs):
-            last = pdf[f"_last{s}"].to_numpy(dtype="float64")
-            length = pdf["_len"].to_numpy(dtype="float64")
-            carry = np.zeros(len(pdf))
-            c = 0.0
-            for i in range(len(pdf)):
-                carry[i] = c  # value of y just before bucket i starts
-                c = last[i] + (r ** length[i]) * c
-            out[f"_carry{s}"] = carry
-        return pdf[["_tk", "_tn", "_b", "_start"]].assign(**out)
+def _ratio(span: float) -> float:
+    return 1.0 - 2.0 / (span + 1.0)
+
+
+def _weighted_sums(x: np.ndarray, place: np.ndarray, r: float, before: float) -> np.ndarray:
+    """y_t = x_t + r y_{t-1} in each history; ``place`` is a row's place in its history, from
+    0, and ``before`` the value of y on the row before the first one."""
+    y, step = x.copy(), 1
+    # After each turn, y covers twice as many rows.
+    while step < len(y) and r**step > 0:
+        y[step:] += np.where(place[step:] >= step, y[:-step] * r**step, 0.0)
+        step *= 2
+    at = np.arange(len(y))
+    return y + np.where(place > at, r ** (at + 1.0) * before, 0.0)
+
+
+def _means(spans) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replace the last two columns, a row's value and its place in its history, by the means."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = dict.fromkeys(spans, 0.0)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            *kept, x, place = batch.columns
+            x, place = (c.to_numpy(zero_copy_only=False) for c in (x, place))
+            for s in spans:
+                r = _ratio(s)
+                y = _weighted_sums(x, place, r, last[s])
+                last[s] = y[-1]
+                kept.append(pa.array(y * (1 - r) / (1 - r ** (place + 1.0))))
+            yield pa.RecordBatch.from_arrays(kept, [*batch.schema.names[:-2], *[f"_ema{s}" for s in spans]])
 
     return run
 
 
 def add_ema(df: DataFrame, team: str, source: str, prefix: str, spans=SPANS,
-            bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Add ``{prefix}_{span}`` EMA columns of ``source`` per club ``team``
-    (null when the club is null); returns key columns plus the EMA columns."""
-    k = with_history_position(df.select("file_id", "line_no", "Date", team, F.col(source).alias("_x")), team)
-    k = k.withColumn("_b", F.floor(F.col("_pos") / bucket_rows)).select(
-        "file_id", "line_no", "_tk", "_tn", "_b", "_pos", F.col("_x").cast("double"))
-    loc_cols = ", ".join(f"_loc{s} double" for s in spans)
-    local = k.groupBy("_tk", "_tn", "_b").applyInPandas(
-        _local_pass(spans),
-        f"file_id bigint, line_no int, _tk string, _tn boolean, _b bigint, _pos bigint, {loc_cols}")
-    summary = local.groupBy("_tk", "_tn", "_b").agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_len"),
-        *[F.max_by(f"_loc{s}", "_pos").alias(f"_last{s}") for s in spans])
-    carry_cols = ", ".join(f"_carry{s} double" for s in spans)
-    carry = summary.groupBy("_tk", "_tn").applyInPandas(
-        _carry_pass(spans), f"_tk string, _tn boolean, _b bigint, _start bigint, {carry_cols}")
-    j = local.join(carry, ["_tk", "_tn", "_b"])
-    out = []
-    for s, r in zip(spans, _ratios(spans)):
-        dist = F.col("_pos") - F.col("_start") + 1
-        y = F.col(f"_loc{s}") + F.pow(F.lit(r), dist) * F.col(f"_carry{s}")
-        denom = (1 - F.pow(F.lit(r), F.col("_pos") + 1)) / F.lit(1 - r)
-        out.append(F.when(~F.col("_tn"), y / denom).alias(f"{prefix}_{s}"))
-    return j.select("file_id", "line_no", *out)
+            bucket_rows: int = DEFAULT_BUCKET_ROWS, days_from: DataFrame | None = None) -> DataFrame:
+    """Add ``{prefix}_{span}`` EMA columns of ``source``, which has no nulls, per club
+    ``team`` (null when the club is null). ``days_from`` as in
+    :func:`touchline.operators.windows.add_rolling_means`."""
+    # Rows further back weigh exactly 0.
+    reach = next(k for k in count(1) if _ratio(max(spans)) ** k == 0)
+    dealt, history = deal_histories(df, team, bucket_rows, reach, days_from)
+    dealt = dealt.select(*df.columns, "_ctx", F.col(source).cast("double").alias("_x"),
+                         (F.row_number().over(history) - 1).alias("_place"))
+    kept = dealt.drop("_x", "_place")
+    schema = kept.schema
+    for s in spans:
+        schema = schema.add(f"_ema{s}", "double")
+    found = dealt.mapInArrow(_means(spans), schema).where(~F.col("_ctx"))
+    return found.select(*df.columns, *[F.when(F.col(team).isNotNull(), F.col(f"_ema{s}")).alias(f"{prefix}_{s}") for s in spans])
 
 
 def add_ema_form(flagged: DataFrame, spans=SPANS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Key plus HomeEmaForm_s (HomeTeamWin by HomeTeam) and AwayEmaForm_s
     (AwayTeamWin by AwayTeam)."""
-    home = add_ema(flagged, "HomeTeam", "HomeTeamWin", "HomeEmaForm", spans, bucket_rows)
-    away = add_ema(flagged, "AwayTeam", "AwayTeamWin", "AwayEmaForm", spans, bucket_rows)
-    return home.join(away, ["file_id", "line_no"])
+    matches = flagged.select("file_id", "line_no", "Date", "HomeTeam", "AwayTeam", "HomeTeamWin", "AwayTeamWin")
+    home = add_ema(matches, "HomeTeam", "HomeTeamWin", "HomeEmaForm", spans, bucket_rows)
+    both = add_ema(home.drop("HomeTeam", "HomeTeamWin"), "AwayTeam", "AwayTeamWin", "AwayEmaForm", spans, bucket_rows, matches)
+    return both.drop("Date", "AwayTeam", "AwayTeamWin")
